@@ -43,29 +43,33 @@ def exact_rank(df: DataFrame, group_cols: list[str], order_col: str, bucket_widt
     return ranked.drop("_bucket", "_offset")
 
 
-def file_positions(df: DataFrame, file_col: str = "source_file", order_col: str = "line_no",
+def file_positions(df: DataFrame, file_col: str | list[str] = "source_file", order_col: str = "line_no",
                    bucket_width: int = 65536, out: str = "position") -> DataFrame:
     """0-based position of each row within its file in ``order_col`` order.
 
     Requires (file, order) to be unique.  A bucket holds at most
     ``bucket_width`` rows, so a huge file is ranked by many tasks."""
-    return exact_rank(df, [file_col], order_col, bucket_width, out=out)
+    groups = [file_col] if isinstance(file_col, str) else list(file_col)
+    return exact_rank(df, groups, order_col, bucket_width, out=out)
 
 
 def global_positions(df: DataFrame, file_col: str = "source_file", order_col: str = "line_no",
-                     bucket_width: int = 65536, out: str = "position") -> DataFrame:
+                     bucket_width: int = 65536, out: str = "position",
+                     group_cols: list[str] | None = None) -> DataFrame:
     """0-based position over the whole table in (file, order) order.
 
     Buckets are (file, order div width); their offsets come from one running
     sum over the bucket-count table, which holds one row per bucket, not per
     row."""
+    groups = list(group_cols or [])
     bucket = F.floor(F.col(order_col) / F.lit(bucket_width)).cast("bigint")
     keyed = df.withColumn("_bucket", bucket)
-    counts = keyed.groupBy(file_col, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
-    running = Window.orderBy(file_col, "_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(file_col, "_bucket", F.coalesce(F.sum("_n").over(running), F.lit(0)).alias("_offset"))
-    joined = keyed.join(offsets, on=[file_col, "_bucket"], how="inner")
-    within = Window.partitionBy(file_col, "_bucket").orderBy(order_col)
+    counts = keyed.groupBy(*groups, file_col, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
+    running = Window.partitionBy(*groups).orderBy(file_col, "_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(*groups, file_col, "_bucket",
+                            F.coalesce(F.sum("_n").over(running), F.lit(0)).alias("_offset"))
+    joined = keyed.join(offsets, on=[*groups, file_col, "_bucket"], how="inner")
+    within = Window.partitionBy(*groups, file_col, "_bucket").orderBy(order_col)
     return joined.withColumn(out, (F.col("_offset") + F.row_number().over(within) - 1).cast("bigint")) \
         .drop("_bucket", "_offset")
 
