@@ -29,22 +29,26 @@ def parse_json_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_csv_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     reqs = delivered_requests(spark, data_dir).filter(F.col("content_type") == rq.CSV_TYPE)
-    return rq.parse_csv_bodies(reqs)
+    return rq.parse_csv_bodies(reqs).select("request_id", "record_no", "fields")
 
 
 def quarantine_frame(reqs: DataFrame) -> DataFrame:
-    """Rejected requests with their reason, from first deliveries."""
-    meta = reqs.select("request_id", "client_id", "content_type")
+    """Rejected requests with their reason, from first deliveries.
+
+    A CSV request is rejected when no data line survives; that is decided
+    per request by counting kept lines inside its own row, so no join is
+    needed and the same code runs on a stream."""
     json_bad = rq.parse_json_bodies(reqs.filter(F.col("content_type") == rq.JSON_TYPE)) \
-        .filter(F.col("status") != "ok").select("request_id", F.col("status").alias("reason"))
-    csv_reqs = reqs.filter(F.col("content_type") == rq.CSV_TYPE)
-    csv_ok = rq.parse_csv_bodies(csv_reqs).select("request_id").distinct()
-    csv_bad = csv_reqs.select("request_id").join(csv_ok, "request_id", "left_anti") \
-        .select("request_id", F.lit("no_rows").alias("reason"))
+        .filter(F.col("status") != "ok") \
+        .select("request_id", "client_id", F.lit(rq.JSON_TYPE).alias("content_type"),
+                F.col("status").alias("reason"))
+    csv_bad = rq.csv_kept_line_counts(reqs.filter(F.col("content_type") == rq.CSV_TYPE)) \
+        .filter(F.col("kept") == 0) \
+        .select("request_id", "client_id", F.lit(rq.CSV_TYPE).alias("content_type"),
+                F.lit("no_rows").alias("reason"))
     other = reqs.filter(~F.col("content_type").isin(rq.JSON_TYPE, rq.CSV_TYPE) | F.col("content_type").isNull()) \
-        .select("request_id", F.lit("unsupported_type").alias("reason"))
-    reasons = json_bad.unionByName(csv_bad).unionByName(other)
-    return reasons.join(meta, "request_id", "inner").select("request_id", "client_id", "content_type", "reason")
+        .select("request_id", "client_id", "content_type", F.lit("unsupported_type").alias("reason"))
+    return json_bad.unionByName(csv_bad).unionByName(other)
 
 
 def quarantine_bad_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,13 +58,13 @@ def quarantine_bad_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 def request_records(reqs: DataFrame) -> DataFrame:
     """(request_id, record_no, client_id, values MAP<STRING,DOUBLE>) of accepted
     records; a value is null unless it reads as a finite number."""
-    meta = reqs.select("request_id", "client_id")
     json_recs = rq.parse_json_bodies(reqs.filter(F.col("content_type") == rq.JSON_TYPE)) \
         .filter(F.col("status") == "ok") \
-        .select("request_id", "record_no", F.transform_values("fields", lambda k, v: parse_number(v)).alias("values"))
+        .select("request_id", "record_no", "client_id",
+                F.transform_values("fields", lambda k, v: parse_number(v)).alias("values"))
     csv_recs = rq.parse_csv_bodies(reqs.filter(F.col("content_type") == rq.CSV_TYPE)) \
-        .select("request_id", "record_no", "fields").withColumnRenamed("fields", "values")
-    return json_recs.unionByName(csv_recs).join(meta, "request_id", "inner")
+        .select("request_id", "record_no", "client_id", F.col("fields").alias("values"))
+    return json_recs.unionByName(csv_recs)
 
 
 def record_z(scaler: Scaler) -> list[Column]:

@@ -95,30 +95,37 @@ def parse_json_body(body: str | None) -> tuple[str, list[tuple[list[str], list[s
     return "ok", records
 
 
-JSON_PARSE_SCHEMA = ("request_id BIGINT, status STRING, record_no INT, "
+JSON_PARSE_SCHEMA = ("request_id BIGINT, client_id STRING, status STRING, record_no INT, "
                      "keys ARRAY<STRING>, vals ARRAY<STRING>")
 
 
 def _parse_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        ids, statuses, nos, keys, vals = [], [], [], [], []
-        for rid, body in zip(batch["request_id"], batch["body"]):
+        ids, clients, statuses, nos, keys, vals = [], [], [], [], [], []
+        for rid, client, body in zip(batch["request_id"], batch["client_id"], batch["body"]):
             status, records = parse_json_body(body)
             if status != "ok":
-                ids.append(rid), statuses.append(status), nos.append(None), keys.append(None), vals.append(None)
+                records = [(None, None)]
             for i, (k, v) in enumerate(records, start=1):
-                ids.append(rid), statuses.append("ok"), nos.append(i), keys.append(k), vals.append(v)
-        yield pd.DataFrame({"request_id": pd.Series(ids, dtype="int64"), "status": statuses,
-                            "record_no": pd.Series(nos, dtype="Int32"), "keys": keys, "vals": vals})
+                ids.append(rid)
+                clients.append(client)
+                statuses.append(status)
+                nos.append(i if status == "ok" else None)
+                keys.append(k)
+                vals.append(v)
+        yield pd.DataFrame({"request_id": pd.Series(ids, dtype="int64"), "client_id": clients,
+                            "status": statuses, "record_no": pd.Series(nos, dtype="Int32"),
+                            "keys": keys, "vals": vals})
 
 
 def parse_json_bodies(requests: DataFrame) -> DataFrame:
-    """(request_id, status, record_no, fields MAP<STRING,STRING>) for JSON requests.
+    """(request_id, client_id, status, record_no, fields MAP<STRING,STRING>) for
+    JSON requests.
 
     status is 'ok' for each record of an accepted body, or the reject reason
     ('invalid_json', 'wrong_shape') on a single row with no record."""
-    parsed = requests.select("request_id", "body").mapInPandas(_parse_batches, JSON_PARSE_SCHEMA)
-    return parsed.select("request_id", "status", "record_no",
+    parsed = requests.select("request_id", "client_id", "body").mapInPandas(_parse_batches, JSON_PARSE_SCHEMA)
+    return parsed.select("request_id", "client_id", "status", "record_no",
                          F.when(F.col("status") == "ok", F.map_from_arrays("keys", "vals")).alias("fields"))
 
 
@@ -130,17 +137,17 @@ def csv_cell_number(cell: Column) -> Column:
 
 
 def parse_csv_bodies(requests: DataFrame) -> DataFrame:
-    """(request_id, record_no, fields MAP<STRING,DOUBLE>) for CSV bodies.
+    """(request_id, client_id, record_no, fields MAP<STRING,DOUBLE>) for CSV bodies.
 
     Lines end at a line feed (a trailing carriage return is removed); the
     first line is the header.  Names lose edge whitespace; empty names are
     skipped and a repeated name keeps its first column.  Blank lines and
     lines whose field count differs from the header's are skipped."""
     lines = F.transform(F.split(F.col("body"), "\n", -1), lambda line: F.regexp_replace(line, "\r$", ""))
-    staged = requests.select("request_id", lines.alias("lines"))
+    staged = requests.select("request_id", "client_id", lines.alias("lines"))
     header = F.transform(F.split(F.get(F.col("lines"), 0), ",", -1), strip_edges)
     staged = staged.select(
-        "request_id", header.alias("header"), F.size("lines").alias("n_lines"),
+        "request_id", "client_id", header.alias("header"), F.size("lines").alias("n_lines"),
         F.slice(F.col("lines"), 2, F.greatest(F.size("lines") - 1, F.lit(1))).alias("data"))
     width = F.size("header")
     names_idx = F.filter(
@@ -149,11 +156,22 @@ def parse_csv_bodies(requests: DataFrame) -> DataFrame:
         & (F.array_position(F.col("header"), F.get(F.col("header"), i)) == i + 1))
     kept = F.filter(F.col("data"), lambda line: (strip_edges(line) != "")
                     & (F.size(F.split(line, ",", -1)) == width))
-    exploded = staged.select("request_id", "header", names_idx.alias("idx"),
+    exploded = staged.select("request_id", "client_id", "header", names_idx.alias("idx"),
                              F.posexplode(F.when(F.col("n_lines") >= 2, kept)).alias("pos", "line"))
     cells = F.split(F.col("line"), ",", -1)
     fields = F.map_from_arrays(
         F.transform(F.col("idx"), lambda i: F.get(F.col("header"), i)),
         F.transform(F.col("idx"), lambda i: csv_cell_number(F.get(cells, i))))
-    return exploded.select("request_id", (F.col("pos") + 1).cast("int").alias("record_no"),
+    return exploded.select("request_id", "client_id", (F.col("pos") + 1).cast("int").alias("record_no"),
                            fields.alias("fields"))
+
+
+def csv_kept_line_counts(requests: DataFrame) -> DataFrame:
+    """(request_id, client_id, kept): data lines parse_csv_bodies would keep."""
+    lines = F.transform(F.split(F.col("body"), "\n", -1), lambda line: F.regexp_replace(line, "\r$", ""))
+    staged = requests.select("request_id", "client_id", lines.alias("lines"))
+    width = F.size(F.split(F.get(F.col("lines"), 0), ",", -1))
+    data = F.slice(F.col("lines"), 2, F.greatest(F.size("lines") - 1, F.lit(1)))
+    kept = F.filter(data, lambda line: (strip_edges(line) != "") & (F.size(F.split(line, ",", -1)) == width))
+    return staged.select("request_id", "client_id",
+                         F.when(F.size("lines") >= 2, F.size(kept)).otherwise(0).alias("kept"))
