@@ -36,18 +36,26 @@ def _keyed(df: DataFrame, seed: int, salt: str, id_cols: tuple[str, ...]) -> Dat
 
 
 def undersample(df: DataFrame, seed: int = DEFAULT_SEED, strategy: str = "undersample",
-                label_col: str = LABEL, id_cols: tuple[str, ...] = ID_COLUMNS) -> DataFrame:
+                label_col: str = LABEL, id_cols: tuple[str, ...] = ID_COLUMNS,
+                counts: dict | None = None) -> DataFrame:
     """Exactly m rows of every class, m = the smallest class's size, chosen
     without replacement.  One class, or strategy 'none', returns all rows."""
+    return undersample_counted(df, seed, strategy, label_col, id_cols, counts)[0]
+
+
+def undersample_counted(df: DataFrame, seed: int = DEFAULT_SEED, strategy: str = "undersample",
+                        label_col: str = LABEL, id_cols: tuple[str, ...] = ID_COLUMNS,
+                        counts: dict | None = None) -> tuple[DataFrame, dict]:
+    """``undersample`` and the per-class counts of its result (known without a job)."""
     if strategy not in ("undersample", "none"):
         raise ValueError(f"unknown balance strategy {strategy!r}")
-    counts = class_counts(df, label_col)
+    counts = counts if counts is not None else class_counts(df, label_col)
     if strategy == "none" or len(counts) <= 1:
-        return df
+        return df, dict(counts)
     m = min(counts.values())
     keyed = _keyed(df, seed, "undersample", id_cols).withColumn("_cap", F.lit(m))
     ranked = random_key_rank(keyed, [label_col], "_key", list(id_cols), out="_rank", limit_col="_cap")
-    return ranked.filter(F.col("_rank") < m).drop("_key", "_rank", "_cap")
+    return ranked.filter(F.col("_rank") < m).drop("_key", "_rank", "_cap"), {k: m for k in counts}
 
 
 def sample_n(df: DataFrame, n: int = 5000, seed: int = DEFAULT_SEED,
@@ -70,38 +78,60 @@ def largest_remainder_quotas(counts: dict, side: int) -> dict:
     return base
 
 
-def _cut(df: DataFrame, share: str, salt: str, seed: int, label_col: str,
-         id_cols: tuple[str, ...]) -> tuple[DataFrame, Column]:
-    """Rank rows for one cut; returns the ranked frame and the 'on the smaller side' condition."""
-    counts = class_counts(df, label_col)
+def _plan_cut(counts: dict, share: str) -> tuple[int, bool, dict]:
+    """Side size, whether the cut is stratified, and per-class quotas."""
     n = sum(counts.values())
     side = math.ceil(Fraction(share) * n)
     k = len(counts)
     stratified = min(counts.values(), default=0) >= 2 and side >= k and n - side >= k
+    return side, stratified, (largest_remainder_quotas(counts, side) if stratified else {})
+
+
+def _ranked(df: DataFrame, seed: int, salt: str, label_col: str, id_cols: tuple[str, ...],
+            stratified: bool) -> DataFrame:
     keyed = _keyed(df, seed, salt, id_cols)
-    if stratified:
-        quotas = largest_remainder_quotas(counts, side)
-        keyed = keyed.withColumn("_cap", literal_lookup(quotas, F.col(label_col), 0))
-        ranked = random_key_rank(keyed, [label_col], "_key", list(id_cols), out="_rank")
-        return ranked, F.col("_rank") < F.col("_cap")
-    keyed = keyed.withColumn("_cap", F.lit(side))
-    ranked = random_key_rank(keyed, [], "_key", list(id_cols), out="_rank")
-    return ranked, F.col("_rank") < F.col("_cap")
+    groups = [label_col] if stratified else []
+    return random_key_rank(keyed, groups, "_key", list(id_cols), out="_rank").drop("_key")
 
 
 def stratified_split(df: DataFrame, seed: int = DEFAULT_SEED, test_share: str = "0.20",
                      validation_share: str = "0.25", label_col: str = LABEL,
-                     id_cols: tuple[str, ...] = ID_COLUMNS) -> DataFrame:
+                     id_cols: tuple[str, ...] = ID_COLUMNS, counts: dict | None = None) -> DataFrame:
     """Adds ``split``: test gets ceil(test_share N) rows, validation
     ceil(validation_share R) of the rest R, train the remainder; classes keep
     their proportions by largest remainder.  A cut falls back to an
     unstratified one when a class has fewer than 2 rows or a side would
-    hold fewer rows than there are classes."""
-    ranked, is_test = _cut(df, test_share, "split_test", seed, label_col, id_cols)
-    tagged = ranked.withColumn("_test", is_test).drop("_key", "_rank", "_cap")
-    test = tagged.filter(F.col("_test")).drop("_test").withColumn("split", F.lit("test"))
-    rest = tagged.filter(~F.col("_test")).drop("_test")
-    ranked2, is_val = _cut(rest, validation_share, "split_validation", seed, label_col, id_cols)
-    second = ranked2.withColumn("split", F.when(is_val, "validation").otherwise("train")) \
-        .drop("_key", "_rank", "_cap")
+    hold fewer rows than there are classes.
+
+    When both cuts are stratified one ranking serves both: within a class,
+    the rows after the test quota are still in uniformly random order, so
+    the next ones form the validation side.  Per-class counts are the only
+    thing collected, and only once unless the first cut is unstratified."""
+    counts = counts if counts is not None else class_counts(df, label_col)
+    side1, strat1, q1 = _plan_cut(counts, test_share)
+    if strat1:
+        rest_counts = {k: c - q1.get(k, 0) for k, c in counts.items()}
+        side2, strat2, q2 = _plan_cut(rest_counts, validation_share)
+        ranked = _ranked(df, seed, "split", label_col, id_cols, True)
+        cap1 = literal_lookup(q1, F.col(label_col), 0)
+        if strat2:
+            cap2 = cap1 + literal_lookup(q2, F.col(label_col), 0)
+            split = (F.when(F.col("_rank") < cap1, "test")
+                     .when(F.col("_rank") < cap2, "validation").otherwise("train"))
+            return ranked.withColumn("split", split).drop("_rank")
+        test = ranked.filter(F.col("_rank") < cap1).drop("_rank").withColumn("split", F.lit("test"))
+        rest = ranked.filter(F.col("_rank") >= cap1).drop("_rank")
+        second = _ranked(rest, seed, "split_validation", label_col, id_cols, False)
+        second = second.withColumn("split", F.when(F.col("_rank") < side2, "validation")
+                                   .otherwise("train")).drop("_rank")
+        return test.unionByName(second)
+    ranked = _ranked(df, seed, "split", label_col, id_cols, False)
+    test = ranked.filter(F.col("_rank") < side1).drop("_rank").withColumn("split", F.lit("test"))
+    rest = ranked.filter(F.col("_rank") >= side1).drop("_rank")
+    rest_counts = class_counts(rest, label_col)
+    side2, strat2, q2 = _plan_cut(rest_counts, validation_share)
+    second = _ranked(rest, seed, "split_validation", label_col, id_cols, strat2)
+    cap2 = literal_lookup(q2, F.col(label_col), 0) if strat2 else F.lit(side2)
+    second = second.withColumn("split", F.when(F.col("_rank") < cap2, "validation")
+                               .otherwise("train")).drop("_rank")
     return test.unionByName(second)

@@ -17,6 +17,7 @@ from flowsentry.operators import windows as win
 from flowsentry.schema import DEFAULT_SEED, FLOW_COLUMNS, ID_COLUMNS, LABEL, WINDOW_LENGTH
 from flowsentry.sources.flows import read_flow_exports
 from flowsentry.sources.params import load_detectors, load_scaler
+from flowsentry.session import materialize
 from flowsentry.sources.tables import read_table
 
 STAGES = ("baseline", "robust")
@@ -27,12 +28,22 @@ def clean_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return cl.clean_flows(read_flow_exports(spark, data_dir))
 
 
-def scaled_clean(spark: SparkSession, data_dir: str, extra: tuple[str, ...] = ()) -> tuple:
-    """Clean flows with the 66 model features z-scaled by the saved scaler."""
+def scaled_clean(spark: SparkSession, data_dir: str, extra: tuple[str, ...] = (),
+                 reuse: bool = False) -> tuple:
+    """Clean flows with the 66 model features z-scaled by the saved scaler.
+
+    With ``reuse`` the table is written once to the checkpoint folder, for
+    queries that run several jobs over it."""
     scaler = load_scaler(spark, data_dir)
     clean = cl.with_binary_label(clean_table(spark, data_dir))
     keep = [*ID_COLUMNS, LABEL, "label_binary", *extra]
-    return features.apply_scaler(clean, scaler, keep), scaler
+    scaled = features.apply_scaler(clean, scaler, keep)
+    return (materialize(scaled) if reuse else scaled), scaler
+
+
+def clean_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(source_file, line_no, label) of the clean flows, written once for reuse."""
+    return materialize(clean_table(spark, data_dir).select(*ID_COLUMNS, LABEL))
 
 
 # ---- cleaning and profiling -------------------------------------------------
@@ -74,21 +85,19 @@ def top_spread(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    clean = clean_table(spark, data_dir).cache()
+    clean = materialize(clean_table(spark, data_dir))
     top = profile.top_spread(clean).select("position").collect()
     cols = [FLOW_COLUMNS[r["position"]] for r in top]
-    out = features.correlation_pairs(spark, clean, cols)
-    clean.unpersist()
-    return out
+    return features.correlation_pairs(spark, clean, cols)
 
 
 def label_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
-    clean = cl.with_binary_label(clean_table(spark, data_dir))
+    clean = materialize(cl.with_binary_label(clean_table(spark, data_dir)))
     return features.label_correlation(spark, clean)
 
 
 def correlation_prune(spark: SparkSession, data_dir: str) -> DataFrame:
-    return features.correlation_prune(spark, clean_table(spark, data_dir))
+    return features.correlation_prune(spark, materialize(clean_table(spark, data_dir)))
 
 
 def variance_filter(spark: SparkSession, data_dir: str, threshold: float = 0.0) -> DataFrame:
@@ -114,8 +123,7 @@ def row_positions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def undersample_classes(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
-    ids = clean_table(spark, data_dir).select(*ID_COLUMNS, LABEL)
-    return sampling.undersample(ids, seed)
+    return sampling.undersample(clean_ids(spark, data_dir), seed)
 
 
 def sample_rows(spark: SparkSession, data_dir: str, n: int = 5000, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -124,13 +132,12 @@ def sample_rows(spark: SparkSession, data_dir: str, n: int = 5000, seed: int = D
 
 
 def stratified_split(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
-    ids = clean_table(spark, data_dir).select(*ID_COLUMNS, LABEL)
-    return sampling.stratified_split(ids, seed)
+    return sampling.stratified_split(clean_ids(spark, data_dir), seed)
 
 
 def class_split_counts(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
-    ids = clean_table(spark, data_dir).select(*ID_COLUMNS, LABEL)
-    split = sampling.stratified_split(sampling.undersample(ids, seed), seed)
+    chosen, counts = sampling.undersample_counted(clean_ids(spark, data_dir), seed)
+    split = sampling.stratified_split(chosen, seed, counts=counts)
     return split.groupBy("split").agg(F.count(F.lit(1)).cast("bigint").alias("row_count"))
 
 
@@ -215,7 +222,7 @@ def sliding_windows(spark: SparkSession, data_dir: str, length: int = WINDOW_LEN
 
 
 def sampled_windows(spark: SparkSession, data_dir: str, length: int = 20) -> DataFrame:
-    clean = cl.with_binary_label(clean_table(spark, data_dir)).cache()
+    clean = materialize(cl.with_binary_label(clean_table(spark, data_dir)))
     scaler = features.fit_minmax_scaler(clean, FLOW_COLUMNS)
     scaled = features.apply_scaler(clean, scaler, [*ID_COLUMNS, "label_binary"])
     positioned = ranking.file_positions(scaled)

@@ -16,7 +16,7 @@ from flowsentry.functions.numeric import sigmoid
 from flowsentry.operators import detect, features, metrics, ranking, sampling, synth
 from flowsentry.plans.flows import STAGES, clean_table, scaled_clean
 from flowsentry.schema import BENIGN, DEFAULT_SEED, LABEL, WINDOW_LENGTH
-from flowsentry.session import run_folder
+from flowsentry.session import materialize, run_folder
 from flowsentry.sources.params import LinearDetector, Scaler, collect_bounded, load_detectors
 
 CENTROID_WEIGHT = 0.15
@@ -27,9 +27,10 @@ STEALTH_MIN, STEALTH_MAX = 0.10, 1.20
 SYNTHETIC_MULTIPLIER = 0.75
 
 
-def _attack_flows(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Scaler]:
+def _attack_flows(spark: SparkSession, data_dir: str, reuse: bool = False) -> tuple[DataFrame, Scaler]:
     scaled, scaler = scaled_clean(spark, data_dir)
-    return scaled.filter(F.col(LABEL) != BENIGN), scaler
+    attacks = scaled.filter(F.col(LABEL) != BENIGN)
+    return (materialize(attacks) if reuse else attacks), scaler
 
 
 def fit_synthesizer(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
@@ -58,8 +59,7 @@ def _labelled_rows(spark: SparkSession, fitted: synth.Synthesizer, scaler: Scale
 def generate_attack_rows(spark: SparkSession, data_dir: str, n: int | None = None,
                          seed: int = DEFAULT_SEED) -> DataFrame:
     """max(4, floor(0.75 x clean attack flows)) synthetic rows unless n is given."""
-    attacks, scaler = _attack_flows(spark, data_dir)
-    attacks = attacks.cache()
+    attacks, scaler = _attack_flows(spark, data_dir, reuse=True)
     fitted = synth.fit_synthesizer(attacks, scaler)
     shares = synth.class_shares(attacks)
     count = n if n is not None else max(4, math.floor(SYNTHETIC_MULTIPLIER * attacks.count()))
@@ -78,7 +78,7 @@ def attack_window_count(scaled: DataFrame, length: int = WINDOW_LENGTH) -> int:
 
 def generate_attack_windows(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED,
                             length: int = WINDOW_LENGTH) -> DataFrame:
-    scaled, scaler = scaled_clean(spark, data_dir)
+    scaled, scaler = scaled_clean(spark, data_dir, reuse=True)
     attacks = scaled.filter(F.col(LABEL) != BENIGN)
     fitted = synth.fit_synthesizer(attacks, scaler)
     shares = synth.class_shares(attacks)
@@ -100,8 +100,7 @@ def class_feature_stats(scaled: DataFrame, columns: tuple[str, ...]) -> DataFram
 
 
 def evasion_objective(spark: SparkSession, data_dir: str, stealth: float = START_STEALTH) -> DataFrame:
-    scaled, scaler = scaled_clean(spark, data_dir)
-    scaled = scaled.cache()
+    scaled, scaler = scaled_clean(spark, data_dir, reuse=True)
     cols = scaler.columns
     stats = collect_bounded(class_feature_stats(scaled, cols))
     benign = {r["column"]: r["mean"] for r in stats if r[LABEL] == BENIGN}
@@ -120,7 +119,6 @@ def evasion_objective(spark: SparkSession, data_dir: str, stealth: float = START
     benign_term = BENIGN_WEIGHT * sum((batch_mean[c] - benign.get(c, 0.0)) ** 2 for c in cols) / len(cols)
     stealth_term = stealth * float(p["p"])
     total = centroid_term + benign_term + stealth_term
-    scaled.unpersist()
     return spark.createDataFrame([(rows, centroid_term, benign_term, stealth_term, total)],
                                  "rows BIGINT, centroid_term DOUBLE, benign_term DOUBLE, "
                                  "stealth_term DOUBLE, total DOUBLE")
@@ -177,8 +175,7 @@ def feedback_step(batch: DataFrame, fitted: synth.Synthesizer, scaler: Scaler, d
 
 def feedback_rounds(spark: SparkSession, data_dir: str, rounds: int = 2, seed: int = DEFAULT_SEED,
                     out_dir: str | None = None) -> DataFrame:
-    scaled, scaler = scaled_clean(spark, data_dir)
-    scaled = scaled.cache()
+    scaled, scaler = scaled_clean(spark, data_dir, reuse=True)
     fitted = synth.fit_synthesizer(scaled.filter(F.col(LABEL) != BENIGN), scaler)
     split = sampling.stratified_split(scaled.select("source_file", "line_no", LABEL, "label_binary"), seed)
     val_attacks = split.filter((F.col("split") == "validation") & (F.col("label_binary") == 1))
@@ -202,7 +199,6 @@ def feedback_rounds(spark: SparkSession, data_dir: str, rounds: int = 2, seed: i
         stealth = next_stealth(stealth, result["detection_rate"])
         history.append((round_id, result["detection_rate"], stealth, result["generator_loss"]))
     fitted.to_frame(spark).write.mode("overwrite").parquet(os.path.join(target, "synthesizer"))
-    scaled.unpersist()
     return spark.createDataFrame(history, "round_id INT, detection_rate DOUBLE, stealth_weight DOUBLE, "
                                           "generator_loss DOUBLE")
 
@@ -215,42 +211,23 @@ def window_scores(df: DataFrame, detector: LinearDetector, groups: list[str], le
     return ends.withColumn("attack_probability", sigmoid(F.col("logit")))
 
 
-def generated_window_scores(rows: DataFrame, detector: LinearDetector, scaler: Scaler, length: int) -> DataFrame:
-    """Window-detector probability of generated windows (runs of L rows by id)."""
-    keyed = rows.withColumn("window_id", F.floor(F.col("draw_id") / length))
-    mean_w, last_w, delta_w, std_w = {}, {}, {}, {}
-    for (feature, stat), w in detector.weights.items():
-        {"mean": mean_w, "last": last_w, "delta": delta_w, "std": std_w}[stat][feature] = w
-
-    def combo(weights: dict) -> Column:
-        total = F.lit(0.0)
-        for i, f in enumerate(scaler.features):
-            if f in weights:
-                total = total + F.lit(weights[f]) * F.col(scaler.columns[i])
-        return total
-
-    staged = keyed.select("window_id", "draw_id", combo(mean_w).alias("_m"), combo(last_w).alias("_l"),
-                          combo(delta_w).alias("_d"),
-                          *[F.col(scaler.columns[i]).alias(f"_z{i}") for i, f in enumerate(scaler.features)
-                            if f in std_w])
-    std_term = F.lit(0.0)
-    aggs = [F.avg("_m").alias("_m"), F.max_by("_l", "draw_id").alias("_l"),
-            (F.max_by("_d", "draw_id") - F.min_by("_d", "draw_id")).alias("_d")]
-    for i, f in enumerate(scaler.features):
-        if f in std_w:
-            aggs.append(F.stddev_pop(f"_z{i}").alias(f"_s{i}"))
-            std_term = std_term + F.lit(std_w[f]) * F.col(f"_s{i}")
-    grouped = staged.groupBy("window_id").agg(*aggs)
-    logit = F.lit(detector.intercept) + F.col("_m") + F.col("_l") + F.col("_d") + std_term
-    return grouped.select("window_id", sigmoid(logit).alias("attack_probability"))
+def generated_window_scores(rows: DataFrame, detector: LinearDetector, length: int) -> DataFrame:
+    """Window-detector probability of generated windows (runs of L rows by id).
+
+    Each run is a sequence of its own, scored by the same sliding-window
+    scorer as real files: the frame ending at the run's last row is the window."""
+    runs = rows.withColumn("window_id", F.floor(F.col("draw_id") / length).cast("bigint")) \
+        .withColumn("position", (F.col("draw_id") % length).cast("bigint"))
+    ends = detect.window_logit_columns(runs, detector, "window_id", "position", length)
+    return ends.select("window_id", sigmoid(F.col("logit")).alias("attack_probability"))
 
 
 def evaluation_grid(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED, length: int = WINDOW_LENGTH,
                     out_dir: str | None = None) -> DataFrame:
-    scaled, scaler = scaled_clean(spark, data_dir)
+    scaled, scaler = scaled_clean(spark, data_dir, reuse=True)
     detectors = load_detectors(spark, data_dir)
     split = sampling.stratified_split(scaled, seed)
-    held = split.filter(F.col("split").isin("validation", "test")).cache()
+    held = materialize(split.filter(F.col("split").isin("validation", "test")))
     fitted = synth.fit_synthesizer(scaled.filter(F.col(LABEL) != BENIGN), scaler)
     shares = synth.class_shares(scaled.filter(F.col(LABEL) != BENIGN))
     test_attack_rows = held.filter((F.col("split") == "test") & (F.col("label_binary") == 1)).count()
@@ -265,20 +242,22 @@ def evaluation_grid(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED
     test_windows = window_scores(held.filter(F.col("split") == "test"), detectors[("robust", "sequence")],
                                  ["split", "source_file"], length)
     test_attack_windows = test_windows.filter(F.col("label_binary") == 1).count()
-    adv_rows = _labelled_rows(spark, fitted, scaler, shares, max(4, test_attack_rows), seed, "adversarial_rows")
-    adv_wrows = _labelled_rows(spark, fitted, scaler, shares, max(2, test_attack_windows) * length, seed,
-                               "adversarial_windows")
+    adv_rows = materialize(_labelled_rows(spark, fitted, scaler, shares, max(4, test_attack_rows), seed,
+                                          "adversarial_rows"))
+    adv_wrows = materialize(_labelled_rows(spark, fitted, scaler, shares, max(2, test_attack_windows) * length,
+                                           seed, "adversarial_windows"))
     for stage in STAGES:
         r = detect.with_scores(adv_rows, detect.row_logit(detectors[(stage, "tabular")]))
         parts.append(r.select(F.lit(stage).alias("stage"), F.lit("test_adversarial_tabular").alias("split"),
                               "label_binary", "attack_probability"))
-        w = generated_window_scores(adv_wrows, detectors[(stage, "sequence")], scaler, length)
+        w = generated_window_scores(adv_wrows, detectors[(stage, "sequence")], length)
         parts.append(w.select(F.lit(stage).alias("stage"), F.lit("test_adversarial_sequence").alias("split"),
                               F.lit(1).cast("tinyint").alias("label_binary"), "attack_probability"))
-    scored = parts[0]
-    for p in parts[1:]:
+    written = [materialize(p) for p in parts]
+    scored = written[0]
+    for p in written[1:]:
         scored = scored.unionByName(p)
-    scored = scored.withColumn("predicted_binary_label", detect.flag(F.col("attack_probability"))).cache()
+    scored = scored.withColumn("predicted_binary_label", detect.flag(F.col("attack_probability")))
     keys = ["stage", "split"]
     counts = metrics.confusion_counts(scored, keys)
     grid = metrics.binary_metrics(counts, keys).join(
