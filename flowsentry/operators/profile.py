@@ -96,8 +96,7 @@ def label_distribution(clean: DataFrame, benign: str = BENIGN) -> DataFrame:
     both = classes.select(F.lit("class").alias("level"), LABEL, "row_count").unionByName(binary)
     total = F.sum(F.when(F.col("level") == "class", F.col("row_count"))).over(Window.partitionBy())
     return both.select("level", LABEL, "row_count",
-                       F.coalesce(F.bround(F.try_divide(100.0 * F.col("row_count"), total), 1),
-                                  F.lit(0.0)).alias("percentage"))
+                       F.bround(F.try_divide(100.0 * F.col("row_count"), total), 1).alias("percentage"))
 
 
 def numeric_summary(clean: DataFrame, columns: tuple[str, ...] = FLOW_COLUMNS,

@@ -135,3 +135,13 @@ def stratified_split(df: DataFrame, seed: int = DEFAULT_SEED, test_share: str =
     second = second.withColumn("split", F.when(F.col("_rank") < cap2, "validation")
                                .otherwise("train")).drop("_rank")
     return test.unionByName(second)
+
+
+SPLIT_NAMES = ("train", "validation", "test")
+
+
+def split_sizes(spark, split: DataFrame) -> DataFrame:
+    """(split, row_count) for every split name, zero when a split is empty."""
+    zeros = spark.createDataFrame([(n, 0) for n in SPLIT_NAMES], "split STRING, n BIGINT")
+    counted = split.groupBy("split").agg(F.count(F.lit(1)).alias("n"))
+    return counted.unionByName(zeros).groupBy("split").agg(F.sum("n").cast("bigint").alias("row_count"))

@@ -138,7 +138,7 @@ def stratified_split(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEE
 def class_split_counts(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
     chosen, counts = sampling.undersample_counted(clean_ids(spark, data_dir), seed)
     split = sampling.stratified_split(chosen, seed, counts=counts)
-    return split.groupBy("split").agg(F.count(F.lit(1)).cast("bigint").alias("row_count"))
+    return sampling.split_sizes(spark, split)
 
 
 # ---- scoring with the saved detectors ---------------------------------------
