@@ -30,7 +30,7 @@ clean AS (
 sizes AS (
     SELECT count(*) AS k, min(n) AS m FROM (SELECT label, count(*) AS n FROM clean GROUP BY label)
 ),
-totals AS (SELECT k * m AS total, ceil(k * m / 5.0) AS test FROM sizes),
+totals AS (SELECT coalesce(k * m, 0) AS total, ceil(coalesce(k * m, 0) / 5.0) AS test FROM sizes),
 parts AS (SELECT total, test, ceil((total - test) / 4.0) AS validation FROM totals)
 SELECT 'test' AS split, test::BIGINT AS row_count FROM parts
 UNION ALL SELECT 'validation', validation::BIGINT FROM parts

@@ -24,14 +24,21 @@ def run_reference(sql: str, data_dir: str) -> pd.DataFrame:
 
 
 def _norm(v):
-    if v is None:
+    if v is None or v is pd.NaT:
         return None
+    if isinstance(v, pd.Timestamp):
+        return (v.tz_convert("UTC").tz_localize(None) if v.tzinfo else v).isoformat()
     if isinstance(v, float):
         if math.isnan(v):
             return None
         return v
     if hasattr(v, "item"):
         return _norm(v.item())
+    try:
+        if pd.isna(v):
+            return None
+    except (TypeError, ValueError):
+        pass
     return v
 
 
