@@ -136,12 +136,16 @@ def pearson_matrix(df: DataFrame, columns: list[str]) -> list[list[float | None]
     Columns are first standardised with exact means and deviations, then
     MLlib's distributed Gramian gives the matrix; standardising first keeps
     large-magnitude columns (durations in microseconds) numerically exact."""
+    if not columns:
+        return []
     stats = collect_bounded(
         df.select(*[F.col(c).cast("double").alias(c) for c in columns]).unpivot(
             [], list(columns), "column", "value").groupBy("column").agg(
             F.avg("value").alias("mean"), F.stddev_samp("value").alias("std"),
             F.min("value").alias("min"), F.max("value").alias("max")))
     by_col = {r["column"]: r for r in stats}
+    if any(by_col.get(c) is None or by_col[c]["min"] is None for c in columns):
+        return [[None] * len(columns) for _ in columns]
     constant = [by_col[c]["min"] == by_col[c]["max"] or not by_col[c]["std"] for c in columns]
     standardised = df.select(*[
         (F.lit(0.0) if constant[i] else

@@ -42,7 +42,8 @@ row_weights AS (
     SELECT stage, feature, weight FROM detector_weights WHERE detector = 'tabular' AND feature IS NOT NULL
 ),
 row_intercepts AS (
-    SELECT stage, weight AS intercept FROM detector_weights WHERE detector = 'tabular' AND feature IS NULL
+    SELECT stage, arg_min(weight, weight_id) AS intercept FROM detector_weights
+    WHERE detector = 'tabular' AND feature IS NULL AND window_stat IS NULL GROUP BY stage
 ),
 logits AS (
     SELECT z.source_file, z.line_no, z.label, w.stage, b.intercept + sum(w.weight * z.z) AS s

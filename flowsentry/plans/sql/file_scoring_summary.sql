@@ -9,13 +9,16 @@ row_weights AS (
     SELECT stage, feature, weight FROM detector_weights WHERE detector = 'tabular' AND feature IS NOT NULL
 ),
 row_intercepts AS (
-    SELECT stage, weight AS intercept FROM detector_weights WHERE detector = 'tabular' AND feature IS NULL
+    SELECT stage, arg_min(weight, weight_id) AS intercept FROM detector_weights
+    WHERE detector = 'tabular' AND feature IS NULL AND window_stat IS NULL GROUP BY stage
 ),
 seq_weights AS (
-    SELECT stage, feature, window_stat, weight FROM detector_weights WHERE detector = 'sequence' AND feature IS NOT NULL
+    SELECT stage, feature, window_stat, weight FROM detector_weights
+    WHERE detector = 'sequence' AND feature IS NOT NULL AND window_stat IN ('mean', 'std', 'last', 'delta')
 ),
 seq_intercepts AS (
-    SELECT stage, weight AS intercept FROM detector_weights WHERE detector = 'sequence' AND feature IS NULL
+    SELECT stage, arg_min(weight, weight_id) AS intercept FROM detector_weights
+    WHERE detector = 'sequence' AND feature IS NULL AND window_stat IS NULL GROUP BY stage
 ),
 uploads AS (
     SELECT DISTINCT ON (source_file, line_no) * FROM traffic_to_score

@@ -39,10 +39,12 @@ z_long AS (
     JOIN model m USING (col)
 ),
 seq_weights AS (
-    SELECT stage, feature, window_stat, weight FROM detector_weights WHERE detector = 'sequence' AND feature IS NOT NULL
+    SELECT stage, feature, window_stat, weight FROM detector_weights
+    WHERE detector = 'sequence' AND feature IS NOT NULL AND window_stat IN ('mean', 'std', 'last', 'delta')
 ),
 seq_intercepts AS (
-    SELECT stage, weight AS intercept FROM detector_weights WHERE detector = 'sequence' AND feature IS NULL
+    SELECT stage, arg_min(weight, weight_id) AS intercept FROM detector_weights
+    WHERE detector = 'sequence' AND feature IS NULL AND window_stat IS NULL GROUP BY stage
 ),
 positions AS (
     SELECT source_file, line_no, label, (row_number() OVER (PARTITION BY source_file ORDER BY line_no) - 1) AS position

@@ -109,8 +109,9 @@ def evasion_objective(spark: SparkSession, data_dir: str, stealth: float = START
     p = collect_bounded(scaled.filter(F.col(LABEL) != BENIGN).agg(
         F.count(F.lit(1)).alias("rows"), F.avg(sigmoid(detect.row_logit(detector))).alias("p")), 1)[0]
     rows = int(p["rows"])
+    schema = "rows BIGINT, centroid_term DOUBLE, benign_term DOUBLE, stealth_term DOUBLE, total DOUBLE"
     if rows == 0:
-        raise ValueError("no attack flows")
+        return spark.createDataFrame([(0, None, None, None, None)], schema)
     spread = sum(r["n"] * r["var"] for r in attack)
     centroid_term = CENTROID_WEIGHT * spread / (rows * len(cols))
     batch_mean = {c: 0.0 for c in cols}

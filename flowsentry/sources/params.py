@@ -84,19 +84,27 @@ class LinearDetector:
 
 
 def detectors_from_frame(weights: DataFrame) -> dict[tuple[str, str], LinearDetector]:
-    rows = collect_bounded(weights.select("stage", "detector", "feature", "window_stat", "weight"))
+    """Detectors by (stage, detector).
+
+    The intercept is the row with neither feature nor window statistic (the
+    lowest weight_id when several qualify).  A window-detector weight needs
+    a statistic and every weight a feature; rows lacking them cannot be
+    applied and are ignored."""
+    rows = collect_bounded(weights.select("weight_id", "stage", "detector", "feature", "window_stat", "weight"))
     grouped: dict[tuple[str, str], dict] = {}
-    intercepts: dict[tuple[str, str], float] = {}
-    for r in rows:
+    intercepts: dict[tuple[str, str], tuple[int, float]] = {}
+    for r in sorted(rows, key=lambda r: r["weight_id"]):
         k = (r["stage"], r["detector"])
         grouped.setdefault(k, {})
         if r["feature"] is None:
-            intercepts[k] = float(r["weight"])
-        elif r["window_stat"] is None:
-            grouped[k][r["feature"]] = float(r["weight"])
+            if r["window_stat"] is None and k not in intercepts:
+                intercepts[k] = (r["weight_id"], float(r["weight"]))
+        elif r["detector"] == "sequence":
+            if r["window_stat"] in WINDOW_STATS:
+                grouped[k][(r["feature"], r["window_stat"])] = float(r["weight"])
         else:
-            grouped[k][(r["feature"], r["window_stat"])] = float(r["weight"])
-    return {k: LinearDetector(k[0], k[1], intercepts.get(k, 0.0), w) for k, w in grouped.items()}
+            grouped[k][r["feature"]] = float(r["weight"])
+    return {k: LinearDetector(k[0], k[1], intercepts.get(k, (0, 0.0))[1], w) for k, w in grouped.items()}
 
 
 def load_detectors(spark: SparkSession, data_dir: str) -> dict[tuple[str, str], LinearDetector]:
