@@ -16,12 +16,16 @@ def finite_or_null(c: Column) -> Column:
 
 
 def parse_number(c: Column) -> Column:
-    """Text to a finite double, or null when the cell is not a number.
+    """Text to a finite double, or null when the cell is not a plain decimal
+    number (``DECIMAL_PATTERN``).
 
-    Edge whitespace is ignored.  Non-finite spellings and suffixed literals
-    that ``try_cast`` would accept (``Infinity``, ``1d``) count as missing."""
+    Edge spaces are ignored.  ``try_cast`` also accepts the spellings
+    ``Infinity`` and ``NaN``, type suffixes (``1d``, ``2f``) and hex floats
+    (``0x1p3``); the finiteness check and the letter check reject exactly
+    those, which is cheaper per cell than matching the full pattern."""
     text = F.trim(c)
-    return finite_or_null(F.when(text.rlike(DECIMAL_PATTERN), text.try_cast("double")))
+    value = text.try_cast("double")
+    return F.when(~F.lower(text).rlike("[dfx]"), finite_or_null(value))
 
 
 def sigmoid(s: Column) -> Column:

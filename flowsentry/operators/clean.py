@@ -48,17 +48,25 @@ def _missing_count(values: Column) -> Column:
 
 
 def dedupe_flows(parsed: DataFrame) -> DataFrame:
-    """Keep the first (source_file, line_no) of each set of equal complete rows."""
-    first = F.min(F.struct("source_file", "line_no")).alias("first")
-    grouped = parsed.groupBy(LABEL, "values").agg(first)
-    return grouped.select("first.source_file", "first.line_no", "values", LABEL)
+    """Keep the first (source_file, line_no) of each set of equal complete rows.
+
+    Completeness is decided as an aggregate of each group rather than by a
+    filter before the aggregation: a filter there would be pushed below the
+    parsing projection and parse every cell a second time.  A 64-bit hash of
+    the row leads the grouping key so the sort compares whole value arrays
+    only between rows whose hashes collide; label and values stay in the key,
+    so equality is still exact."""
+    missing = _missing_count(F.col("values"))
+    keyed = parsed.select("source_file", "line_no", LABEL, "values",
+                          (F.col(LABEL).isNotNull() & (missing == 0)).alias("_complete"))
+    grouped = keyed.groupBy(F.xxhash64(LABEL, "values").alias("_h"), LABEL, "values").agg(
+        F.min(F.struct("source_file", "line_no")).alias("first"), F.min("_complete").alias("_complete"))
+    return grouped.filter(F.col("_complete")).select("first.source_file", "first.line_no", "values", LABEL)
 
 
 def clean_flows(raw: DataFrame, columns: tuple[str, ...] = FLOW_COLUMNS) -> DataFrame:
     """The clean flow table: source_file, line_no, flow columns as FLOAT, label."""
-    parsed = parse_flows(raw, columns)
-    complete = parsed.filter(F.col(LABEL).isNotNull() & (_missing_count(F.col("values")) == 0))
-    deduped = dedupe_flows(complete)
+    deduped = dedupe_flows(parse_flows(raw, columns))
     return deduped.select(
         "source_file", "line_no",
         *[F.col("values")[i].cast("float").alias(c) for i, c in enumerate(columns)],
@@ -83,7 +91,7 @@ def cleaning_audit(raw: DataFrame, columns: tuple[str, ...] = FLOW_COLUMNS) -> D
         F.when(status == "complete", F.col(LABEL)).alias(LABEL),
         F.when(status == "complete", F.col("values")).alias("values"),
     )
-    groups = keyed.groupBy("status", LABEL, "values").agg(
+    groups = keyed.groupBy(F.xxhash64(LABEL, "values").alias("_h"), "status", LABEL, "values").agg(
         F.count(F.lit(1)).alias("n"), F.sum("missing").alias("missing"))
 
     def is_(name: str) -> Column:

@@ -18,14 +18,42 @@ from flowsentry.schema import DEFAULT_SEED, FLOW_COLUMNS, ID_COLUMNS, LABEL, WIN
 from flowsentry.sources.flows import read_flow_exports
 from flowsentry.sources.params import load_detectors, load_scaler
 from flowsentry.session import materialize
-from flowsentry.sources.tables import read_table
+from flowsentry.sources.tables import read_table, table_path
 
 STAGES = ("baseline", "robust")
 
 
-def clean_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The clean flows of both exports."""
-    return cl.clean_flows(read_flow_exports(spark, data_dir))
+_CLEAN_TABLES: dict[tuple, DataFrame] = {}
+
+
+def _input_signature(spark: SparkSession, data_dir: str) -> tuple:
+    """Paths, sizes and modification times of the flow export files."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    parts = []
+    for table in ("flow_records", "flows_legacy"):
+        path = jvm.org.apache.hadoop.fs.Path(table_path(data_dir, table))
+        fs = path.getFileSystem(conf)
+        for st in fs.listStatus(path):
+            parts.append((st.getPath().toString(), st.getLen(), st.getModificationTime()))
+    return (spark.sparkContext.applicationId, tuple(sorted(parts)))
+
+
+def clean_table(spark: SparkSession, data_dir: str, reuse: bool = True) -> DataFrame:
+    """The clean flows of both exports.
+
+    The clean table is the silver table every flow job starts from.  With
+    ``reuse`` it is written once per session to the checkpoint folder and
+    later jobs on the same, unchanged export files read the written copy;
+    changed files (size or modification time) give a new table."""
+    if not reuse:
+        return cl.clean_flows(read_flow_exports(spark, data_dir))
+    key = _input_signature(spark, data_dir)
+    table = _CLEAN_TABLES.get(key)
+    if table is None:
+        table = materialize(cl.clean_flows(read_flow_exports(spark, data_dir)))
+        _CLEAN_TABLES[key] = table
+    return table
 
 
 def scaled_clean(spark: SparkSession, data_dir: str, extra: tuple[str, ...] = (),
