@@ -50,11 +50,12 @@ def stage_logits(scaled: DataFrame, detectors: dict, stages: tuple[str, ...], ke
 
 
 def window_logit_columns(df: DataFrame, detector: LinearDetector, file_col: str, pos_col: str,
-                         length: int, block: int = 4096) -> DataFrame:
+                         length: int, block: int = 4096, keep_all: bool = False) -> DataFrame:
     """Adds ``logit`` for every row that ends a complete window of its file.
 
     ``df`` holds model z columns (by column name) and a dense per-file
-    position.  Rows that do not end a window are dropped."""
+    position.  Rows that do not end a window are dropped, or with
+    ``keep_all`` kept with a null logit."""
     mean_w, last_w, delta_w, std_w = {}, {}, {}, {}
     for key_, w in detector.weights.items():
         feature, stat = key_
@@ -76,6 +77,9 @@ def window_logit_columns(df: DataFrame, detector: LinearDetector, file_col: str,
     logit = (F.lit(detector.intercept) + F.avg("_m").over(w) + F.col("_l")
              + (F.col("_d") - F.first("_d").over(w)) + std_term)
     scored = blocks.withColumn("logit", logit)
+    if keep_all:
+        own = scored.filter(~F.col("_copy")).drop("_block", "_copy")
+        return own.withColumn("logit", F.when(F.col(pos_col) >= length - 1, F.col("logit"))).drop("_m", "_l", "_d")
     return win.complete_windows(scored, pos_col, length).drop("_m", "_l", "_d")
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowsentry.functions import advice
+from flowsentry.functions.numeric import sigmoid
 from flowsentry.operators import detect, features, ranking
 from flowsentry.plans.flows import scaled_clean
 from flowsentry.schema import BENIGN, ID_COLUMNS, LABEL, WINDOW_LENGTH
@@ -32,18 +33,22 @@ def aligned_uploads(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Scal
 
 def score_upload_frame(aligned: DataFrame, detectors: dict, stage: str = "robust",
                        length: int = WINDOW_LENGTH) -> DataFrame:
-    """Row and window scores of aligned upload rows (z columns, source_file, line_no)."""
+    """Row and window scores of aligned upload rows (z columns, source_file, line_no).
+
+    One pass: every row gets its row score and the score of the window that
+    ends at it (if the file has L rows up to it), then the two are emitted as
+    separate output rows."""
     positioned = ranking.file_positions(aligned)
-    rows = detect.with_scores(positioned, detect.row_logit(detectors[(stage, "tabular")]))
-    rows = rows.select("source_file", F.lit("row").alias("kind"), "position", "line_no",
-                       "attack_probability", "predicted_binary_label")
-    ends = detect.window_logit_columns(positioned, detectors[(stage, "sequence")], "source_file",
-                                       "position", length)
-    windows = detect.with_scores(ends, F.col("logit")).select(
-        "source_file", F.lit("window").alias("kind"), "position", "line_no",
-        "attack_probability", "predicted_binary_label")
-    both = rows.unionByName(windows)
-    return both.withColumn("attack_probability", F.bround("attack_probability", 6))
+    scored = positioned.withColumn("_row", detect.row_logit(detectors[(stage, "tabular")]))
+    both = detect.window_logit_columns(scored, detectors[(stage, "sequence")], "source_file", "position",
+                                       length, keep_all=True)
+    kinds = F.array(
+        F.struct(F.lit("row").alias("kind"), F.col("_row").alias("s")),
+        F.struct(F.lit("window").alias("kind"), F.col("logit").alias("s")))
+    out = both.select("source_file", "position", "line_no", F.inline(kinds)).filter(F.col("s").isNotNull())
+    p = sigmoid(F.col("s"))
+    return out.select("source_file", "kind", "position", "line_no", F.bround(p, 6).alias("attack_probability"),
+                      detect.flag(p).alias("predicted_binary_label"))
 
 
 def score_files(spark: SparkSession, data_dir: str, stage: str = "robust") -> DataFrame:
