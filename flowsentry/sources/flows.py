@@ -6,8 +6,10 @@ always combined by name (``unionByName``), never by position.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
+from flowsentry.schema import column_name
 from flowsentry.sources.tables import read_table
 
 FLOW_EXPORT_TABLES = ("flow_records", "flows_legacy")
@@ -25,3 +27,55 @@ def read_flow_exports(spark: SparkSession, data_dir: str,
                       tables: tuple[str, ...] = FLOW_EXPORT_TABLES) -> DataFrame:
     """Every row of every flow export table, as stored (text cells)."""
     return merge_by_name([read_table(spark, data_dir, t) for t in tables])
+
+
+def normalize_headers(names: list[str]) -> list[str]:
+    """Header names without edge whitespace; a repeated name gets ``.1``, ``.2``..."""
+    out: list[str] = []
+    seen: dict[str, int] = {}
+    for raw in names:
+        name = raw.strip()
+        if name in seen:
+            seen[name] += 1
+            name = f"{name}.{seen[name]}"
+        else:
+            seen[name] = 0
+        out.append(name)
+    return out
+
+
+def read_csv_exports(spark: SparkSession, root: str, label: str = "Label") -> DataFrame:
+    """Every ``.csv`` file (any case) under ``root`` as raw text cells.
+
+    Lines are read as text with their file path and block offset, so each
+    row keeps ``source_file`` and its exact ``line_no`` (the header is line
+    1); cells are split at commas (flow exports carry no quoted fields).
+    Each file is bound by its own header, stripped and with repeated names
+    suffixed, so files whose columns come in different orders line up by
+    name.  Columns are stored under their normalised column names
+    (``column_name``); the label column becomes ``label``.  Fails when no
+    file is found or a file lacks the label column."""
+    lines = (spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", "*.[cC][sS][vV]")
+             .text(root)
+             .select(F.col("_metadata.file_path").alias("source_file"),
+                     F.col("_metadata.file_block_start").alias("_block"),
+                     F.monotonically_increasing_id().alias("_seq"), F.col("value").alias("_line")))
+    order = Window.partitionBy("source_file").orderBy("_block", "_seq")
+    numbered = lines.withColumn("line_no", F.row_number().over(order))
+    headers = numbered.filter(F.col("line_no") == 1).select("source_file", "_line").collect()
+    if not headers:
+        raise FileNotFoundError(f"no CSV files under {root}")
+    groups: dict[tuple[str, ...], list[str]] = {}
+    for r in headers:
+        names = normalize_headers(r["_line"].rstrip("\r").split(","))
+        if label not in names:
+            raise ValueError(f"{r['source_file']} has no {label} column")
+        groups.setdefault(tuple(names), []).append(r["source_file"])
+    frames = []
+    for names, files in groups.items():
+        body = numbered.filter((F.col("line_no") > 1) & F.col("source_file").isin(files))
+        cells = F.split(F.regexp_replace("_line", "\r$", ""), ",", -1)
+        targets = ["label" if n == label else column_name(n) for n in names]
+        frames.append(body.select("source_file", F.col("line_no").cast("bigint").alias("line_no"),
+                                  *[F.get(cells, i).alias(t) for i, t in enumerate(targets)]))
+    return merge_by_name(frames)
