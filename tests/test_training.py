@@ -55,3 +55,13 @@ def test_manifest_counts_windows_per_split(spark):
     m = training.training_manifest_frame(spark, {"train": 99, "validation": 33, "test": 33}, 66,
                                          [f"c{i}" for i in range(15)], 14, 42).collect()[0]
     assert (m["train_windows"], m["validation_windows"], m["test_windows"], m["total_rows"]) == (90, 24, 24, 165)
+
+
+def test_window_detector_ranks_held_out_windows(spark, sf001):
+    rows, scaler = training.split_rows(spark, sf001)
+    windows = training.split_windows(rows, scaler).cache()
+    weight = training.train_class_weight(windows)
+    model, _ = fit_logistic(windows, training.window_inputs(scaler), weight, epochs=18)
+    test = model.score(windows.filter(F.col("split") == "test"))
+    auc = metrics.roc_auc(test, []).collect()[0]["roc_auc"]
+    assert auc is None or auc >= 0.75
