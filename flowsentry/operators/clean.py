@@ -11,7 +11,7 @@ Rules, in order:
    repeats; the first in (source_file, line_no) order is kept;
 5. values are then stored as FLOAT.  Two doubles that differ only below
    float precision (16777216 and 16777217) both survive step 4 and become
-   equal after step 5, exactly as the original pipeline behaves.
+   equal after step 5; the clean table keeps both rows.
 
 Step 4 is one hash aggregation on the values; partial aggregation collapses
 re-delivered copies on the map side, so a hot value set never lands whole
