@@ -65,3 +65,13 @@ def test_window_detector_ranks_held_out_windows(spark, sf001):
     test = model.score(windows.filter(F.col("split") == "test"))
     auc = metrics.roc_auc(test, []).collect()[0]["roc_auc"]
     assert auc is None or auc >= 0.75
+
+
+def test_scoring_template_is_first_five_prepared_test_rows(spark, sf001, tmp_path):
+    out = str(tmp_path / "prepared")
+    prepared = training.prepare_dataset(spark, sf001, out)
+    template = training.scoring_template_frame(spark, out).collect()
+    test = sorted((r["source_file"], r["line_no"], r["features"])
+                  for r in prepared.filter(F.col("split") == "test").collect())[:5]
+    assert len(template) == 5
+    assert [list(r) for r in template] == [list(f) for _, _, f in test]
