@@ -211,7 +211,10 @@ def binary_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
-    return metrics.roc_auc(stage_scores(spark, data_dir), ["stage"])
+    """Exact ROC AUC per stage; the scores are written once because the
+    quantile bounds and the area are two jobs over them."""
+    scored = materialize(stage_scores(spark, data_dir).select("stage", "label_binary", "attack_probability"))
+    return metrics.roc_auc(scored, ["stage"])
 
 
 def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
