@@ -41,7 +41,7 @@ def tokenize(docs: DataFrame, tokenizer_path: str, end_id: int, id_column: str =
         tokenizer, end = word_tokenizer(definition), np.array([end_id], "<u4").tobytes()
         for batch in batches:
             at = 0
-            for texts in small_slices(batch.column(1), 32 << 20):
+            for texts in small_slices(batch.column(1), 4 << 20):
                 ids, counts = tokenizer.encode(texts)
                 data, ends = ids.astype("<u4").tobytes(), np.cumsum(counts) * 4
                 rows = [data[e - 4 * n:e] + end for e, n in zip(ends.tolist(), counts.tolist())]

@@ -5,11 +5,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowsentry.llm import exact_dedup, packing, pieces
-from flowsentry.llm.storage import tokenizer_file, written
+from flowsentry.llm import exact_dedup, language, near_dedup, packing, pieces, quality_rules, quality_trees, toxicity, warc
+from flowsentry.llm.samples import column, labelled_sample
+from flowsentry.llm.storage import local_file, tokenizer_file
+from flowsentry.session import run_folder
 from flowsentry.sources.tables import read_table
 
 SEQUENCE_TOKENS = 4096
+LEAST_QUALITY = 0.3
+TOXIC = 0.7
 
 
 def fold(column: str, folds: int) -> Column:
@@ -17,6 +21,70 @@ def fold(column: str, folds: int) -> Column:
     return F.crc32(F.col(column).cast("string")) % folds
 
 
+def quality_model(docs: DataFrame, labels: DataFrame, max_rows: int = 8_000) -> quality_trees.Trees:
+    """Quality trees fitted on at most ``max_rows`` labelled documents."""
+    sample = labelled_sample(docs, labels, "quality", max_rows)
+    return quality_trees.fit_trees(quality_trees.document_statistics(column(sample, "text")),
+                                   column(sample, "label").to_numpy(zero_copy_only=False).astype(float))
+
+
+def toxicity_model(docs: DataFrame, labels: DataFrame, max_rows: int = 8_000) -> toxicity.ToxicWords:
+    """Toxic word weights fitted on at most ``max_rows`` labelled documents."""
+    sample = labelled_sample(docs, labels, "toxic", max_rows)
+    return toxicity.fit_toxic_words(column(sample, "text"), column(sample, "label").to_numpy(zero_copy_only=False))
+
+
+def score_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality score of every document; every fifth fold is held out of the training."""
+    docs, labels = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")
+    model = quality_model(docs, labels.where(fold("doc_id", 5) != 0))
+    scored = docs.select("doc_id", quality_trees.quality_score(F.col("text"), model).alias("score"))
+    return scored.select("doc_id", (fold("doc_id", 5) == 0).alias("held_out"), "score",
+                         (F.col("score") >= LEAST_QUALITY).cast("int").alias("predicted"))
+
+
+def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity score of every document; every third fold is held out of the training."""
+    docs, labels = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")
+    model = toxicity_model(docs, labels.where(fold("doc_id", 3) != 1))
+    scored = docs.select("doc_id", toxicity.toxicity(F.col("text"), model).alias("found"))
+    return scored.select("doc_id", (fold("doc_id", 3) == 1).alias("held_out"), "found.score",
+                         (F.col("found.score") >= TOXIC).cast("int").alias("predicted"), "found.offending")
+
+
+def apply_quality_rules(spark: SparkSession, data_dir: str, max_rows: int = 4_000) -> DataFrame:
+    """Text counts of every document and whether the quality rules keep it."""
+    docs = read_table(spark, data_dir, "documents")
+    sample = labelled_sample(docs, read_table(spark, data_dir, "labels"), "quality", max_rows)
+    model = quality_rules.fit_ngram_model(column(sample, "text"),
+                                          column(sample, "label").to_numpy(zero_copy_only=False).astype(float))
+    return docs.select("doc_id", quality_rules.judge(F.col("text"), model).alias("found")).select("doc_id", "found.*")
+
+
+def identify_languages(spark: SparkSession, data_dir: str, max_rows: int = 4_000) -> DataFrame:
+    """Language of every document; every fourth fold is held out of the training."""
+    docs = read_table(spark, data_dir, "documents")
+    vocabulary = local_file(tokenizer_file("piece_bpe_32k.model"))
+    sample = labelled_sample(docs, docs.where(fold("doc_id", 4) != 2), "lang", max_rows)
+    model = language.fit_pieces(column(sample, "text"), column(sample, "label").to_pylist(), vocabulary)
+    found = docs.select("doc_id", language.identify(F.col("text"), model, vocabulary).alias("found"))
+    return found.select("doc_id", (fold("doc_id", 4) == 2).alias("held_out"),
+                        F.col("found.language").alias("lang_pred"), "found.score")
+
+
+def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that share 85% of their three-word shingles."""
+    return near_dedup.near_duplicates(read_table(spark, data_dir, "documents"), words_each=3, percent=85)
+
+
+def archive_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all pages to WARC archives, repeated payloads as revisits, and read them back."""
+    folder = run_folder(spark, "warc")
+    files = warc.write_archives(warc.with_revisits(read_table(spark, data_dir, "pages"), "page_id", "html"), folder)
+    records = warc.read_archives(spark, folder, files, with_payload=False)
+    return records.select(F.col("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
 def pack_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack all documents into sequences of 4,096 tokens; one row for each part of a document."""
     tokens = packing.tokenize(read_table(spark, data_dir, "documents"), tokenizer_file("word_bpe_49k.json"), end_id=2)

@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 
 from flowsentry.llm.text import Words, split_words
 
-TABLE_WORDS = 600_000
+TABLE_WORDS = 800_000
 
 
 class WordTokenizer:
