@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowsentry.llm import exact_dedup, language, near_dedup, packing, pieces, quality_rules, quality_trees, toxicity, warc
+from flowsentry.llm import (exact_dedup, language, near_dedup, packing, pieces, quality_rules, quality_trees, toxicity,
+                            warc, word_model)
 from flowsentry.llm.samples import column, labelled_sample
 from flowsentry.llm.storage import local_file, tokenizer_file
 from flowsentry.session import run_folder
@@ -107,3 +108,13 @@ def find_exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mark every document with the copy of its text that stays."""
     marked = exact_dedup.mark_copies(read_table(spark, data_dir, "documents"))
     return marked.select("doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"))
+
+
+def score_language_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log probability of every document under a word model fitted to six of seven folds."""
+    blocks = word_model.encode_blocks(read_table(spark, data_dir, "documents"), fold("doc_id", 7) != 2)
+    words = word_model.count_words(blocks)
+    model = word_model.fit_word_model(words)
+    scored = word_model.score_blocks(blocks, words, model)
+    return scored.select(F.col("id").alias("doc_id"), (~F.col("train")).alias("held_out"), "n_tokens", "n_known",
+                         F.lit(model.tokens).cast("bigint").alias("train_tokens"), "base_score", "score")
