@@ -61,10 +61,10 @@ def seat(customers: np.ndarray, pull: np.ndarray, discount: float, seeds: np.nda
         draw, a = uniform(seeds[active], step), pull[active]
         free = seated[active] - discount * tables[active]
         opens = draw < a / (free + a)
-        shift = a - 0.5
+        shift = (a - 1) / 2
         with np.errstate(over="ignore", divide="ignore"):
-            wait = np.ceil(np.maximum((free + shift) * draw ** (-1 / a) - shift - free, 0))
-        single = free < 1
+            wait = np.floor(np.maximum((free + shift) * draw ** (-1 / a) - shift - free, 0))
+        single = free < 4
         after = np.where(single, seated[active] + 1, seated[active] + wait + 1)
         new = np.where(single, opens, after <= customers[active])
         tables[active] += new
