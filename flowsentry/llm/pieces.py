@@ -9,17 +9,21 @@ marker itself, a chunk's limits are not plain, and the library encodes the whole
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from flowsentry.llm.storage import local_file
+from flowsentry.llm.text import small_slices
 
 MARKER = "▁"
+DECODED_ROWS = 256
 UNCLEAR = rf"^ |  | $|{MARKER}"
 
 
@@ -59,15 +63,20 @@ def encode_batch(texts: pa.Array, model: bytes) -> pa.Array:
     return pa.concat_arrays([ids, rest]).take(pa.array(order))
 
 
-def encode(text: Column, model_path: str) -> Column:
-    """Column of id arrays for a column of texts."""
+def encode(docs: DataFrame, model_path: str, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """(id, ids) for every row, the ids as an array. Other columns are ignored."""
     model = local_file(model_path)
 
-    @F.arrow_udf("array<int>")
-    def ids(texts: pa.Array) -> pa.Array:
-        return encode_batch(texts, model)
+    def ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            at = 0
+            for texts in small_slices(batch.column(1)):
+                found = encode_batch(texts, model)
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(at, len(texts)), found], [id_column, "ids"])
+                at += len(texts)
 
-    return ids(text)
+    schema = T.StructType([T.StructField(id_column, docs.schema[id_column].dataType), T.StructField("ids", T.ArrayType(T.IntegerType()))])
+    return docs.select(id_column, text_column).mapInArrow(ids, schema)
 
 
 def decode(ids: Column, model_path: str) -> Column:
@@ -77,7 +86,11 @@ def decode(ids: Column, model_path: str) -> Column:
 
     @F.arrow_udf("string")
     def texts(batch: pa.Array) -> pa.Array:
-        held = [x if x is not None else [] for x in batch.to_pylist()]
-        return pc.if_else(batch.is_valid(), pa.array(load_model(model).decode(held, num_threads=1), pa.string()), None)
+        processor, parts = load_model(model), [pa.array([], pa.string())]
+        for at in range(0, len(batch), DECODED_ROWS):
+            part = batch.slice(at, DECODED_ROWS)
+            found = processor.decode([x or [] for x in part.to_pylist()], num_threads=1)
+            parts.append(pc.if_else(part.is_valid(), pa.array(found, pa.string()), None))
+        return pa.concat_arrays(parts)
 
     return texts(ids)

@@ -96,9 +96,7 @@ def pack_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def encode_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every document into SentencePiece ids and decode them again; digests of both."""
     model = tokenizer_file("piece_bpe_32k.model")
-    docs = read_table(spark, data_dir, "documents")
-    encoded = docs.select("doc_id", pieces.encode(F.col("text"), model).alias("ids"))
-    return encoded.select(
+    return pieces.encode(read_table(spark, data_dir, "documents"), model).select(
         "doc_id", F.size("ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
         F.sha2(pieces.decode(F.col("ids"), model), 256).alias("decoded_sha256"))

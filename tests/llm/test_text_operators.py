@@ -57,9 +57,10 @@ def test_encoding_equals_the_library(odd):
 
     path = tokenizer_file("piece_bpe_32k.model")
     processor = SentencePieceProcessor(model_file=path)
-    ids = odd.select("text", pieces.encode(F.col("text"), path).alias("ids"))
-    for row in ids.select("text", "ids", pieces.decode(F.col("ids"), path).alias("back")).collect():
-        want = processor.encode(row.text or "")
+    found = pieces.encode(odd, path).select("doc_id", "ids", pieces.decode(F.col("ids"), path).alias("back")).collect()
+    assert len(found) == len(ODD) + 2
+    for row in found:
+        want = processor.encode("no id" if row.doc_id is None else ODD[row.doc_id] or "")
         assert row.ids == want and row.back == processor.decode(want)
 
 
