@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 
 from flowsentry.llm.storage import local_file, written
 from flowsentry.llm.text import small_slices
-from flowsentry.llm.word_tokens import word_tokenizer
+from flowsentry.llm.word_tokens import WordTokenizer
 
 PIECE_NUMBERS = ("start", "length", "offset", "doc_tokens", "ids_crc32")
 
@@ -38,7 +38,7 @@ def tokenize(docs: DataFrame, tokenizer_path: str, end_id: int, id_column: str =
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, start = TaskContext.get().partitionId(), 0
-        tokenizer, end = word_tokenizer(definition), np.array([end_id], "<u4").tobytes()
+        tokenizer, end = WordTokenizer(definition), np.array([end_id], "<u4").tobytes()
         for batch in batches:
             at = 0
             for texts in small_slices(batch.column(1), 4 << 20):

@@ -19,13 +19,12 @@ TABLE_WORDS = 800_000
 
 
 class WordTokenizer:
-    """Tokenizes through a table of words seen by this process, emptied at ``TABLE_WORDS``."""
+    """Tokenizes through a table of the words seen so far, emptied at ``TABLE_WORDS``.
 
-    def __init__(self, definition: str):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
+    A task makes its own, so the table's memory is free again when the task ends."""
 
-        self.tokenizer = Tokenizer.from_str(definition)
+    def __init__(self, definition: str):
+        self.tokenizer = load_tokenizer(definition)
         self._clear()
 
     def _clear(self) -> None:
@@ -59,6 +58,9 @@ class WordTokenizer:
 
 
 @lru_cache(maxsize=2)
-def word_tokenizer(definition: str) -> WordTokenizer:
+def load_tokenizer(definition: str):
     """The tokenizer of this process for a definition (the text of its JSON file)."""
-    return WordTokenizer(definition)
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    from tokenizers import Tokenizer
+
+    return Tokenizer.from_str(definition)
