@@ -66,12 +66,13 @@ def sample_n(df: DataFrame, n: int = 5000, seed: int = DEFAULT_SEED,
     return keyed.orderBy("_key", *id_cols).limit(n).drop("_key")
 
 
-def largest_remainder_quotas(counts: dict, side: int) -> dict:
-    """floor(c x side / N) per class, plus one for the classes with the
-    largest remainders until the quotas sum to ``side`` (ties by class)."""
-    total = sum(counts.values())
-    base = {k: (c * side) // total for k, c in counts.items()}
-    rem = {k: (c * side) % total for k, c in counts.items()}
+def largest_remainder_quotas(counts: dict, side: int, share: Fraction | None = None) -> dict:
+    """floor(c x share) per class, plus one for the classes with the largest
+    remainders until the quotas sum to ``side`` (ties by class). ``share``
+    defaults to side / N."""
+    share = share if share is not None else Fraction(side, max(sum(counts.values()), 1))
+    base = {k: math.floor(c * share) for k, c in counts.items()}
+    rem = {k: c * share - base[k] for k, c in counts.items()}
     extra = side - sum(base.values())
     for k in sorted(counts, key=lambda k: (-rem[k], k))[:extra]:
         base[k] += 1
@@ -84,7 +85,7 @@ def _plan_cut(counts: dict, share: str) -> tuple[int, bool, dict]:
     side = math.ceil(Fraction(share) * n)
     k = len(counts)
     stratified = min(counts.values(), default=0) >= 2 and side >= k and n - side >= k
-    return side, stratified, (largest_remainder_quotas(counts, side) if stratified else {})
+    return side, stratified, (largest_remainder_quotas(counts, side, Fraction(share)) if stratified else {})
 
 
 def _ranked(df: DataFrame, seed: int, salt: str, label_col: str, id_cols: tuple[str, ...],

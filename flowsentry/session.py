@@ -36,8 +36,11 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     On a cluster this must be set to shared storage.  Only when it is unset
     (a local session) a folder under the system temp dir is chosen and
-    recorded in the session, so every job of the session agrees on it."""
+    recorded in the session, so every job of the session agrees on it; on a
+    cluster an unset folder is an error."""
     root = spark.conf.get("spark.checkpoint.dir", None)
+    if not root and not spark.sparkContext.master.startswith("local["):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     if not root:
         base = os.environ.get("TMPDIR", "/tmp")
         root = os.path.join(base, f"flowsentry-checkpoints-{uuid.uuid4().hex[:12]}")

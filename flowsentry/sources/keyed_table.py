@@ -15,7 +15,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-_SNAPSHOT = re.compile(r"^v(\d{6})$")
+_SNAPSHOT = re.compile(r"^v(\d{6,})$")
 
 
 class KeyedTable:

@@ -50,13 +50,18 @@ def _reject_constant(name: str):
     raise ValueError(f"non-standard JSON constant {name}")
 
 
+def _encodable(text: str) -> str:
+    """Valid JSON may escape half a surrogate pair, which UTF-8 cannot hold; it becomes ``?``."""
+    return text.encode("utf-8", "replace").decode("utf-8")
+
+
 def _as_text(value) -> str | None:
     if value is None:
         return None
     if isinstance(value, _Number):
         return str(value)
     if isinstance(value, str):
-        return value
+        return _encodable(value)
     if isinstance(value, bool):
         return "true" if value else "false"
     if isinstance(value, _Object):
@@ -85,7 +90,7 @@ def parse_json_body(body: str | None) -> tuple[str, list[tuple[list[str], list[s
         values: list[str | None] = []
         seen: set[str] = set()
         for k, v in item:
-            name = k.strip()
+            name = _encodable(k.strip())
             if name in seen:
                 continue
             seen.add(name)

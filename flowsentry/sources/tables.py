@@ -13,3 +13,10 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
+
+
+def stream_source(spark: SparkSession, data_dir: str, name: str) -> tuple[str, str]:
+    """(folder, file pattern) to read a table as a stream, be it one file or a folder of part files."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table_path(data_dir, name))
+    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return (table_path(data_dir, name), "*.parquet") if files.getFileStatus(path).isDirectory() else (data_dir, f"{name}.parquet")

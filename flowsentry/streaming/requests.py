@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from flowsentry.plans.requests import count_verdicts, quarantine_frame, score_request_frame, verdicts
 from flowsentry.session import run_folder
 from flowsentry.sources.params import Scaler, load_detectors, load_scaler
+from flowsentry.sources.tables import stream_source
 
 REQUEST_SCHEMA = "request_id BIGINT, client_id STRING, received_at TIMESTAMP, content_type STRING, body STRING"
 
@@ -60,7 +61,7 @@ def read_scored(spark: SparkSession, out_dir: str) -> DataFrame:
 def stream_score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score score_requests as a stream to completion; the appended result table."""
     folder = run_folder(spark, "request-stream")
-    query = start_request_scoring(read_request_stream(spark, data_dir, "score_requests.parquet"),
+    query = start_request_scoring(read_request_stream(spark, *stream_source(spark, data_dir, "score_requests")),
                                   load_scaler(spark, data_dir), load_detectors(spark, data_dir),
                                   os.path.join(folder, "out"), os.path.join(folder, "checkpoint"))
     query.awaitTermination()
@@ -91,7 +92,7 @@ def read_latest_counts(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def stream_verdict_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = run_folder(spark, "verdict-stream")
-    query = start_verdict_counts(read_request_stream(spark, data_dir, "score_requests.parquet"),
+    query = start_verdict_counts(read_request_stream(spark, *stream_source(spark, data_dir, "score_requests")),
                                  load_scaler(spark, data_dir), load_detectors(spark, data_dir),
                                  os.path.join(folder, "out"), os.path.join(folder, "checkpoint"))
     query.awaitTermination()

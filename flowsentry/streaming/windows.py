@@ -30,6 +30,7 @@ from flowsentry.operators import features
 from flowsentry.schema import WINDOW_LENGTH
 from flowsentry.session import run_folder
 from flowsentry.sources.params import LinearDetector, Scaler, load_detectors, load_scaler
+from flowsentry.sources.tables import stream_source
 
 OUTPUT_SCHEMA = ("source_file STRING, kind STRING, position BIGINT, line_no BIGINT, "
                  "attack_probability DOUBLE, predicted_binary_label TINYINT, version BIGINT")
@@ -154,7 +155,8 @@ def read_window_scores(spark: SparkSession, out_dir: str) -> DataFrame:
 def stream_score_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = run_folder(spark, "window-stream")
     schema = spark.read.parquet(os.path.join(data_dir, "traffic_to_score.parquet")).schema
-    query = start_window_scoring(read_upload_stream(spark, data_dir, schema, "traffic_to_score.parquet"),
+    folder_in, pattern = stream_source(spark, data_dir, "traffic_to_score")
+    query = start_window_scoring(read_upload_stream(spark, folder_in, schema, pattern),
                                  load_scaler(spark, data_dir), load_detectors(spark, data_dir),
                                  os.path.join(folder, "out"), os.path.join(folder, "checkpoint"))
     query.awaitTermination()
