@@ -70,7 +70,7 @@ def fit_standard_scaler(df: DataFrame, columns: tuple[str, ...]) -> Scaler:
     by_col = {r["column"]: r for r in collect_bounded(stats)}
     centers, scales = [], []
     for c in columns:
-        r = by_col[c]
+        r = by_col.get(c, {"mean": 0.0, "std": None, "min": None, "max": None})
         constant = r["min"] == r["max"] or not r["std"]
         centers.append(float(r["mean"]))
         scales.append(1.0 if constant else float(r["std"]))
@@ -85,7 +85,7 @@ def fit_minmax_scaler(df: DataFrame, columns: tuple[str, ...]) -> Scaler:
     by_col = {r["column"]: r for r in collect_bounded(stats)}
     centers, scales = [], []
     for c in columns:
-        lo, hi = by_col[c]["min"], by_col[c]["max"]
+        lo, hi = (by_col[c]["min"], by_col[c]["max"]) if c in by_col else (0.0, 0.0)
         centers.append(float(lo))
         scales.append(float(hi - lo) if hi > lo else 1.0)
     return Scaler(tuple(FEATURE_BY_COLUMN.get(c, c) for c in columns), tuple(centers), tuple(scales))

@@ -34,7 +34,9 @@ def _input_signature(spark: SparkSession, data_dir: str) -> tuple:
     for table in ("flow_records", "flows_legacy"):
         path = jvm.org.apache.hadoop.fs.Path(table_path(data_dir, table))
         fs = path.getFileSystem(conf)
-        for st in fs.listStatus(path):
+        files = fs.listFiles(path, True)
+        while files.hasNext():
+            st = files.next()
             parts.append((st.getPath().toString(), st.getLen(), st.getModificationTime()))
     return (spark.sparkContext.applicationId, tuple(sorted(parts)))
 
@@ -43,9 +45,9 @@ def clean_table(spark: SparkSession, data_dir: str, reuse: bool = True) -> DataF
     """The clean flows of both exports.
 
     The clean table is the silver table every flow job starts from.  With
-    ``reuse`` it is written once per session to the checkpoint folder and
-    later jobs on the same, unchanged export files read the written copy;
-    changed files (size or modification time) give a new table."""
+    ``reuse`` it is written once per session as Parquet to the checkpoint
+    folder, and later jobs on the same, unchanged export files read the columns
+    they need from it; changed files (size or modification time) give a new table."""
     if not reuse:
         return cl.clean_flows(read_flow_exports(spark, data_dir))
     key = _input_signature(spark, data_dir)
@@ -70,8 +72,8 @@ def scaled_clean(spark: SparkSession, data_dir: str, extra: tuple[str, ...] = ()
 
 
 def clean_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """(source_file, line_no, label) of the clean flows, written once for reuse."""
-    return materialize(clean_table(spark, data_dir).select(*ID_COLUMNS, LABEL))
+    """(source_file, line_no, label) of the clean flows."""
+    return clean_table(spark, data_dir).select(*ID_COLUMNS, LABEL)
 
 
 # ---- cleaning and profiling -------------------------------------------------
@@ -113,19 +115,19 @@ def top_spread(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    clean = materialize(clean_table(spark, data_dir))
+    clean = clean_table(spark, data_dir)
     top = profile.top_spread(clean).select("position").collect()
     cols = [FLOW_COLUMNS[r["position"]] for r in top]
     return features.correlation_pairs(spark, clean, cols)
 
 
 def label_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
-    clean = materialize(cl.with_binary_label(clean_table(spark, data_dir)))
+    clean = cl.with_binary_label(clean_table(spark, data_dir))
     return features.label_correlation(spark, clean)
 
 
 def correlation_prune(spark: SparkSession, data_dir: str) -> DataFrame:
-    return features.correlation_prune(spark, materialize(clean_table(spark, data_dir)))
+    return features.correlation_prune(spark, clean_table(spark, data_dir))
 
 
 def variance_filter(spark: SparkSession, data_dir: str, threshold: float = 0.0) -> DataFrame:
@@ -253,7 +255,7 @@ def sliding_windows(spark: SparkSession, data_dir: str, length: int = WINDOW_LEN
 
 
 def sampled_windows(spark: SparkSession, data_dir: str, length: int = 20) -> DataFrame:
-    clean = materialize(cl.with_binary_label(clean_table(spark, data_dir)))
+    clean = cl.with_binary_label(clean_table(spark, data_dir))
     scaler = features.fit_minmax_scaler(clean, FLOW_COLUMNS)
     scaled = features.apply_scaler(clean, scaler, [*ID_COLUMNS, "label_binary"])
     positioned = ranking.file_positions(scaled)

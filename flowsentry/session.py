@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "flowsentry",
@@ -55,9 +55,10 @@ def run_folder(spark: SparkSession, purpose: str) -> str:
     return os.path.join(checkpoint_root(spark), f"{purpose}-{uuid.uuid4().hex[:12]}")
 
 
-def materialize(df):
-    """Write ``df`` to the shared checkpoint folder and continue from the
-    written copy: later jobs of the same query re-read it instead of
-    recomputing its lineage, and a lost executor costs a re-read only."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+def materialize(df: DataFrame, path: str | None = None) -> DataFrame:
+    """Write ``df`` once as Parquet (by default in a new folder under the
+    checkpoint folder) and continue from the written copy: later jobs read only
+    the columns and rows they need, and a lost executor costs a re-read only."""
+    path = path or run_folder(df.sparkSession, "table")
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
