@@ -188,7 +188,17 @@ def feedback_rounds(spark: SparkSession, data_dir: str, rounds: int = 2, seed: i
         *[F.avg(c).alias(c) for c in scaler.columns]), 1)[0]
     benign = [float(benign_row[c] or 0.0) for c in scaler.columns]
     detector = load_detectors(spark, data_dir)[("baseline", "tabular")]
-    target = out_dir or run_folder(spark, "feedback")
+    return tune_synthesizer(spark, fitted, scaler, detector, shares, n, benign, rounds, seed,
+                            out_dir or run_folder(spark, "feedback"))[0]
+
+
+def tune_synthesizer(spark: SparkSession, fitted: synth.Synthesizer, scaler: Scaler, detector: LinearDetector,
+                     shares: dict, n: int, benign: list[float], rounds: int, seed: int,
+                     target: str) -> tuple[DataFrame, synth.Synthesizer]:
+    """Tune the synthesizer against a frozen row detector, ``n`` attacks a round.
+
+    Returns one row per round and the tuned synthesizer; every round's batch and
+    the tuned synthesizer are written under ``target``."""
     stealth = START_STEALTH
     history = []
     for round_id in range(1, rounds + 1):
@@ -201,7 +211,7 @@ def feedback_rounds(spark: SparkSession, data_dir: str, rounds: int = 2, seed: i
         history.append((round_id, result["detection_rate"], stealth, result["generator_loss"]))
     fitted.to_frame(spark).write.mode("overwrite").parquet(os.path.join(target, "synthesizer"))
     return spark.createDataFrame(history, "round_id INT, detection_rate DOUBLE, stealth_weight DOUBLE, "
-                                          "generator_loss DOUBLE")
+                                          "generator_loss DOUBLE"), fitted
 
 
 # ---- evaluation grid ----------------------------------------------------------
@@ -259,13 +269,21 @@ def evaluation_grid(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED
     for p in written[1:]:
         scored = scored.unionByName(p)
     scored = scored.withColumn("predicted_binary_label", detect.flag(F.col("attack_probability")))
+    grid = evaluate_sets(scored, out_dir or run_folder(spark, "evaluation"))
+    return grid.drop("rows", "attack_rows")
+
+
+def evaluate_sets(scored: DataFrame, target: str) -> DataFrame:
+    """Size and metrics of every (stage, split) of scored rows; metrics, confusion
+    matrices and classification reports are written under ``target``."""
     keys = ["stage", "split"]
     counts = metrics.confusion_counts(scored, keys)
-    grid = metrics.binary_metrics(counts, keys).join(
-        metrics.roc_auc(scored, keys).select(*keys, "roc_auc"), on=keys, how="left")
-    grid = grid.select("stage", "split", "accuracy", "precision", "recall", "f1", "roc_auc",
+    sizes = metrics.roc_auc(scored, keys).select(
+        *keys, (F.col("positives") + F.col("negatives")).alias("rows"), F.col("positives").alias("attack_rows"), "roc_auc")
+    grid = metrics.binary_metrics(counts, keys).join(sizes, on=keys, how="left")
+    grid = grid.select("stage", "split", "rows", "attack_rows", "accuracy", "precision", "recall", "f1", "roc_auc",
                        "false_positive_rate", "false_negative_rate")
-    target = out_dir or run_folder(spark, "evaluation")
+    grid = materialize(grid)
     grid.write.mode("overwrite").partitionBy("stage", "split").json(os.path.join(target, "metrics"))
     metrics.confusion_matrix(counts, keys).write.mode("overwrite").partitionBy("stage", "split").csv(
         os.path.join(target, "confusion_matrix"), header=True)
