@@ -17,7 +17,7 @@ from flowsentry.operators import windows as win
 from flowsentry.schema import DEFAULT_SEED, FLOW_COLUMNS, ID_COLUMNS, LABEL, WINDOW_LENGTH
 from flowsentry.sources.flows import read_flow_exports
 from flowsentry.sources.params import load_detectors, load_scaler
-from flowsentry.session import materialize
+from flowsentry.session import materialize, run_folder
 from flowsentry.sources.tables import read_table, table_path
 
 STAGES = ("baseline", "robust")
@@ -145,6 +145,17 @@ def class_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.class_centroids(scaled, scaler)
 
 
+def minmax_scale(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Every flow column of the clean flows scaled to 0..1; a constant column gives 0.
+
+    Each column's minimum and range are saved, so that values can be scaled back."""
+    clean = clean_table(spark, data_dir)
+    scaler = features.fit_minmax_scaler(clean, FLOW_COLUMNS)
+    scaler.to_frame(spark).write.mode("overwrite").parquet(state_dir or run_folder(spark, "minmax-scaler"))
+    values = [scaler.z(i, F.col(c)).cast("float") for i, c in enumerate(FLOW_COLUMNS)]
+    return clean.select(*ID_COLUMNS, F.array(*values).alias("features"))
+
+
 # ---- positions, balancing and splitting ------------------------------------
 
 def row_positions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,9 +12,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowsentry.functions import advice
-from flowsentry.functions.numeric import sigmoid
-from flowsentry.operators import detect, features, ranking
-from flowsentry.plans.flows import scaled_clean
+from flowsentry.functions.numeric import finite_or_null, sigmoid
+from flowsentry.operators import detect, drift, features, ranking
+from flowsentry.plans.flows import clean_table, scaled_clean
 from flowsentry.schema import BENIGN, ID_COLUMNS, LABEL, WINDOW_LENGTH
 from flowsentry.sources.params import Scaler, collect_bounded, load_detectors, load_scaler
 from flowsentry.sources.tables import read_table
@@ -76,6 +76,23 @@ def inverse_scale(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.inverse_scale(aligned, scaler, list(ID_COLUMNS))
 
 
+def traffic_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each model feature of the uploads has moved from the clean flows.
+
+    ``drift`` is the two-sample Kolmogorov-Smirnov distance: the largest gap between the
+    shares of values up to any point. Uploaded values are rounded to FLOAT as clean flows are."""
+    scaler = load_scaler(spark, data_dir)
+    uploads = distinct_uploads(spark, data_dir)
+    by_name: dict[str, str] = {}
+    for c in uploads.columns:
+        by_name.setdefault(c.strip(), c)
+    usable = [finite_or_null(F.col(f"`{by_name[c]}`").cast("float").cast("double")) if c in by_name
+              else F.lit(None).cast("double") for c in scaler.columns]
+    return drift.feature_drift(clean_table(spark, data_dir).select(*scaler.columns),
+                               uploads.select(*[v.alias(c) for v, c in zip(usable, scaler.columns)]),
+                               dict(zip(scaler.columns, scaler.features)))
+
+
 def benign_centroid(spark: SparkSession, data_dir: str, scaler: Scaler) -> list[float]:
     """Mean z of the clean benign flows, one value per model feature (a
     66-value aggregate, collected)."""
