@@ -198,10 +198,21 @@ def stage_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return detect.stage_logits(scaled, detectors, STAGES, [*ID_COLUMNS, LABEL, "label_binary"])
 
 
+def every_stage(found: DataFrame, zeros: list[str]) -> DataFrame:
+    """One row per detector stage, with 0 in the columns ``zeros`` for a stage without flows."""
+    stages = found.sparkSession.createDataFrame([(s,) for s in STAGES], "stage STRING")
+    return stages.join(found, "stage", "left").fillna(0, zeros)
+
+
+def stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    counts = metrics.confusion_counts(stage_scores(spark, data_dir), ["stage"])
+    return every_stage(counts, ["tn", "fp", "fn", "tp"])
+
+
 def weighted_log_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     """Class-weighted log loss per stage, in one pass: the per-stage sums of
     each class's loss terms and counts give both the class weight and the loss."""
-    return detect.class_weighted_log_loss(stage_scores(spark, data_dir), ["stage"])
+    return every_stage(detect.class_weighted_log_loss(stage_scores(spark, data_dir), ["stage"]), ["rows", "loss"])
 
 
 def detection_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -214,20 +225,18 @@ def detection_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    counts = metrics.confusion_counts(stage_scores(spark, data_dir), ["stage"])
-    return metrics.confusion_matrix(counts, ["stage"])
+    return metrics.confusion_matrix(stage_counts(spark, data_dir), ["stage"])
 
 
 def binary_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    counts = metrics.confusion_counts(stage_scores(spark, data_dir), ["stage"])
-    return metrics.binary_metrics(counts, ["stage"])
+    return metrics.binary_metrics(stage_counts(spark, data_dir), ["stage"])
 
 
 def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact ROC AUC per stage; the scores are written once because the
     quantile bounds and the area are two jobs over them."""
     scored = materialize(stage_scores(spark, data_dir).select("stage", "label_binary", "attack_probability"))
-    return metrics.roc_auc(scored, ["stage"])
+    return every_stage(metrics.roc_auc(scored, ["stage"]), ["positives", "negatives"])
 
 
 def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -63,7 +63,7 @@ counts AS (
            count(*) FILTER (WHERE y = 0 AND pred = 1)::DOUBLE AS fp,
            count(*) FILTER (WHERE y = 1 AND pred = 0)::DOUBLE AS fn,
            count(*) FILTER (WHERE y = 1 AND pred = 1)::DOUBLE AS tp
-    FROM scored GROUP BY stage
+    FROM row_intercepts LEFT JOIN scored USING (stage) GROUP BY stage
 )
 SELECT stage,
        coalesce(CASE WHEN (tp + tn + fp + fn) = 0 THEN 0.0 ELSE (tp + tn) / (tp + tn + fp + fn) END, 0.0) AS accuracy,

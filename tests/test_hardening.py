@@ -51,3 +51,10 @@ def test_minmax_values_fill_the_unit_range(spark, sf0001):
     values = np.array([r["features"] for r in flows.minmax_scale(spark, sf0001).collect()])
     assert values.min() == 0 and values.max() == 1
     assert set(values.max(axis=0)) <= {0.0, 1.0} and not values.min(axis=0).any()
+
+
+def test_every_stage_is_listed_without_clean_flows(spark, odd_dir):
+    assert flows.clean_table(spark, odd_dir).isEmpty()
+    assert sorted(map(tuple, flows.weighted_log_loss(spark, odd_dir).collect())) == [("baseline", 0, 0.0), ("robust", 0, 0.0)]
+    assert sorted(map(tuple, flows.roc_auc(spark, odd_dir).collect())) == [("baseline", 0, 0, None), ("robust", 0, 0, None)]
+    assert flows.confusion_matrix(spark, odd_dir).count() == 4 and flows.binary_metrics(spark, odd_dir).count() == 2
