@@ -34,7 +34,7 @@ def label_dictionary(clean: DataFrame, benign: str = BENIGN) -> DataFrame:
 def encode_labels(df: DataFrame, dictionary: DataFrame) -> DataFrame:
     """Attach label_multiclass and label_binary from a label dictionary (one row per class)."""
     mapping = dictionary.select(LABEL, F.col("label_id").alias("label_multiclass"), "label_binary")
-    return df.join(F.broadcast(mapping), on=LABEL, how="inner")
+    return df.join(mapping, on=LABEL, how="inner")
 
 
 def variance_table(df: DataFrame, columns: tuple[str, ...] = FLOW_COLUMNS) -> DataFrame:

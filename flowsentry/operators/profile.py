@@ -12,29 +12,46 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowsentry.schema import BENIGN, FEATURE_BY_COLUMN, FLOW_COLUMNS, LABEL
+from flowsentry.session import materialize
 
 
-def _literal_map(mapping: dict) -> Column:
-    items = []
-    for k, v in mapping.items():
-        items += [F.lit(k), F.lit(v)]
-    return F.create_map(*items)
+def long_values(df: DataFrame, columns: tuple[str, ...] = FLOW_COLUMNS) -> DataFrame:
+    """(column, value) for every cell of the given columns, values as DOUBLE."""
+    return df.select(*[F.col(c).cast("double").alias(c) for c in columns]).unpivot([], list(columns), "column", "value")
 
 
-def long_values(df: DataFrame, columns: tuple[str, ...] = FLOW_COLUMNS,
-                names: dict[str, str] | None = None) -> DataFrame:
-    """(feature, position, value) for every cell of the given columns, values as DOUBLE.
+def _with_names(stats: DataFrame, columns: tuple[str, ...]) -> DataFrame:
+    """Per-column results with ``feature``, the column's display name, and ``position`` in ``columns``."""
+    names = F.array(*[F.lit(FEATURE_BY_COLUMN.get(c, c)) for c in columns])
+    at = F.array_position(F.array(*[F.lit(c) for c in columns]), F.col("column")).cast("int")
+    return stats.withColumn("position", at - 1).withColumn("feature", F.element_at(names, at)).drop("column")
 
-    ``feature`` is the display name of the column and ``position`` its
-    0-based place in ``columns``."""
-    names = names or FEATURE_BY_COLUMN
-    narrow = df.select(*[F.col(c).cast("double").alias(c) for c in columns])
-    long = narrow.unpivot([], list(columns), "column", "value")
-    return long.select(
-        _literal_map({c: names.get(c, c) for c in columns})[F.col("column")].alias("feature"),
-        _literal_map({c: i for i, c in enumerate(columns)})[F.col("column")].alias("position"),
-        "value",
-    )
+
+def exact_quantiles(long: DataFrame, probabilities: list[float]) -> DataFrame:
+    """(column, q): quantiles of every column, interpolated linearly at p x (count - 1).
+
+    Equal values are counted together and the counts are sorted into ranges of even
+    size, whatever the spread of the values. Ranks then run inside each range, from the
+    number of values in the ranges before it, so no task holds a whole column."""
+    counts = long.where(F.col("value").isNotNull()).groupBy("column", "value").agg(F.count(F.lit(1)).alias("n"))
+    ranged = materialize(counts.repartitionByRange("column", "value").withColumn("range", F.spark_partition_id()))
+    sizes = ranged.groupBy("column", "range").agg(F.sum("n").alias("n"))
+    column = Window.partitionBy("column")
+    starts = sizes.select("column", "range", F.sum("n").over(column).alias("total"),
+                          (F.sum("n").over(column.orderBy("range")) - F.col("n")).alias("before"))
+    end = F.col("before") + F.sum("n").over(Window.partitionBy("column", "range").orderBy("value"))
+    ranked = ranged.join(starts, ["column", "range"]).select("column", "value", "total", "n", end.alias("end"))
+
+    def value_at(rank: Column) -> Column:
+        return F.max(F.when((F.col("end") - F.col("n") <= rank) & (rank < F.col("end")), F.col("value")))
+
+    places = [F.lit(p) * (F.col("total") - 1) for p in probabilities]
+    found = ranked.groupBy("column").agg(F.max("total").alias("total"), *[
+        v for i, place in enumerate(places)
+        for v in (value_at(F.floor(place)).alias(f"low{i}"), value_at(F.ceil(place)).alias(f"high{i}"))])
+    return found.select("column", F.array(*[
+        F.col(f"low{i}") + (place - F.floor(place)) * (F.col(f"high{i}") - F.col(f"low{i}"))
+        for i, place in enumerate(places)]).alias("q"))
 
 
 def dataset_overview(raw: DataFrame) -> DataFrame:
@@ -103,23 +120,22 @@ def numeric_summary(clean: DataFrame, columns: tuple[str, ...] = FLOW_COLUMNS,
                     approximate: bool = False, accuracy: int = 10000) -> DataFrame:
     """count, mean, sample std, min, quartiles and max per column.
 
-    Exact quartiles interpolate linearly at p x (count - 1); each task keeps
-    a value-count map per feature, which grows with the distinct values of a
-    column.  With ``approximate`` the quartiles come from a quantile sketch
-    whose rank error is 1/accuracy, in bounded memory."""
+    Exact quartiles take a second pass over the values (``exact_quantiles``). With
+    ``approximate`` they come from a quantile sketch of rank error 1/accuracy in the
+    first pass."""
     long = long_values(clean, columns)
-    probs = [0.25, 0.5, 0.75]
-    q = (F.percentile_approx("value", probs, accuracy) if approximate
-         else F.percentile("value", probs))
-    stats = long.groupBy("feature", "position").agg(
+    quartiles = [0.25, 0.5, 0.75]
+    stats = long.groupBy("column").agg(
         F.count("value").cast("bigint").alias("count"),
         F.avg("value").alias("mean"),
         F.stddev_samp("value").alias("std"),
         F.min("value").alias("min"),
-        q.alias("q"),
         F.max("value").alias("max"),
+        *([F.percentile_approx("value", quartiles, accuracy).alias("q")] if approximate else []),
     )
-    return stats.select(
+    if not approximate:
+        stats = stats.join(exact_quantiles(long, quartiles), "column", "left")
+    return _with_names(stats, columns).select(
         "feature", "count", "mean", "std", "min",
         F.col("q")[0].cast("double").alias("q25"), F.col("q")[1].cast("double").alias("q50"),
         F.col("q")[2].cast("double").alias("q75"), "max", "position",
@@ -129,13 +145,13 @@ def numeric_summary(clean: DataFrame, columns: tuple[str, ...] = FLOW_COLUMNS,
 def column_spread(clean: DataFrame, columns: tuple[str, ...] = FLOW_COLUMNS) -> DataFrame:
     """(feature, position, count, std, var_pop, min, max) per column."""
     long = long_values(clean, columns)
-    return long.groupBy("feature", "position").agg(
+    return _with_names(long.groupBy("column").agg(
         F.count("value").cast("bigint").alias("count"),
         F.stddev_samp("value").alias("std"),
         F.var_pop("value").alias("variance"),
         F.min("value").alias("min"),
         F.max("value").alias("max"),
-    )
+    ), columns)
 
 
 def top_spread(clean: DataFrame, k: int = 15, columns: tuple[str, ...] = FLOW_COLUMNS) -> DataFrame:

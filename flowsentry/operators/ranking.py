@@ -80,12 +80,3 @@ def random_key_rank(df: DataFrame, group_cols: list[str], key_col: str, tiebreak
     """Rank within groups by a uniform hash key; 2^bits buckets per group."""
     return exact_rank(df, group_cols, key_col, 2 ** (key_bits - bits), tiebreak=tiebreak,
                       out=out, limit_col=limit_col)
-
-
-def literal_lookup(mapping: dict, key: Column, default=None) -> Column:
-    """A value from a small driver-side dict, as a map literal (no join)."""
-    items = []
-    for k, v in mapping.items():
-        items += [F.lit(k), F.lit(v)]
-    looked = F.create_map(*items)[key] if items else F.lit(None)
-    return looked if default is None else F.coalesce(looked, F.lit(default))

@@ -6,8 +6,8 @@ every row of a class is equally likely to be chosen.  Ranks within a class
 use the skew-safe bucketed rank of ``operators.ranking``: the benign class
 may hold most rows, and it is still ranked by many tasks.
 
-Per-class counts (one row per class) are the only thing collected; they
-decide the quotas, which return to the executors as a literal map.
+Per-class counts and quotas are small tables with one row per class; only
+their totals reach the driver.
 """
 
 from __future__ import annotations
@@ -15,20 +15,17 @@ from __future__ import annotations
 import math
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowsentry.functions.hashing import key, row_identity
-from flowsentry.operators.ranking import literal_lookup, random_key_rank
-from flowsentry.sources.params import collect_bounded
+from flowsentry.operators.ranking import random_key_rank
 from flowsentry.schema import DEFAULT_SEED, ID_COLUMNS, LABEL
+from flowsentry.session import materialize
 
-MAX_CLASSES = 100_000
-
-
-def class_counts(df: DataFrame, label_col: str = LABEL) -> dict:
-    rows = collect_bounded(df.groupBy(label_col).count(), MAX_CLASSES)
-    return {r[label_col]: int(r["count"]) for r in rows}
+def class_counts(df: DataFrame, label_col: str = LABEL) -> DataFrame:
+    """(label, n): rows per class, written once because several jobs read it."""
+    return materialize(df.groupBy(label_col).agg(F.count(F.lit(1)).alias("n")))
 
 
 def _keyed(df: DataFrame, seed: int, salt: str, id_cols: tuple[str, ...]) -> DataFrame:
@@ -37,7 +34,7 @@ def _keyed(df: DataFrame, seed: int, salt: str, id_cols: tuple[str, ...]) -> Dat
 
 def undersample(df: DataFrame, seed: int = DEFAULT_SEED, strategy: str = "undersample",
                 label_col: str = LABEL, id_cols: tuple[str, ...] = ID_COLUMNS,
-                counts: dict | None = None) -> DataFrame:
+                counts: DataFrame | None = None) -> DataFrame:
     """Exactly m rows of every class, m = the smallest class's size, chosen
     without replacement.  One class, or strategy 'none', returns all rows."""
     return undersample_counted(df, seed, strategy, label_col, id_cols, counts)[0]
@@ -45,17 +42,17 @@ def undersample(df: DataFrame, seed: int = DEFAULT_SEED, strategy: str = "unders
 
 def undersample_counted(df: DataFrame, seed: int = DEFAULT_SEED, strategy: str = "undersample",
                         label_col: str = LABEL, id_cols: tuple[str, ...] = ID_COLUMNS,
-                        counts: dict | None = None) -> tuple[DataFrame, dict]:
+                        counts: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """``undersample`` and the per-class counts of its result (known without a job)."""
     if strategy not in ("undersample", "none"):
         raise ValueError(f"unknown balance strategy {strategy!r}")
     counts = counts if counts is not None else class_counts(df, label_col)
-    if strategy == "none" or len(counts) <= 1:
-        return df, dict(counts)
-    m = min(counts.values())
+    classes, m = counts.agg(F.count("n"), F.min("n")).head()
+    if strategy == "none" or classes <= 1:
+        return df, counts
     keyed = _keyed(df, seed, "undersample", id_cols).withColumn("_cap", F.lit(m))
     ranked = random_key_rank(keyed, [label_col], "_key", list(id_cols), out="_rank", limit_col="_cap")
-    return ranked.filter(F.col("_rank") < m).drop("_key", "_rank", "_cap"), {k: m for k in counts}
+    return ranked.filter(F.col("_rank") < m).drop("_key", "_rank", "_cap"), counts.withColumn("n", F.lit(m))
 
 
 def sample_n(df: DataFrame, n: int = 5000, seed: int = DEFAULT_SEED,
@@ -66,26 +63,22 @@ def sample_n(df: DataFrame, n: int = 5000, seed: int = DEFAULT_SEED,
     return keyed.orderBy("_key", *id_cols).limit(n).drop("_key")
 
 
-def largest_remainder_quotas(counts: dict, side: int, share: Fraction | None = None) -> dict:
-    """floor(c x share) per class, plus one for the classes with the largest
-    remainders until the quotas sum to ``side`` (ties by class). ``share``
-    defaults to side / N."""
-    share = share if share is not None else Fraction(side, max(sum(counts.values()), 1))
-    base = {k: math.floor(c * share) for k, c in counts.items()}
-    rem = {k: c * share - base[k] for k, c in counts.items()}
-    extra = side - sum(base.values())
-    for k in sorted(counts, key=lambda k: (-rem[k], k))[:extra]:
-        base[k] += 1
-    return base
+def largest_remainder_quotas(counts: DataFrame, side: int, share: Fraction, label_col: str = LABEL) -> DataFrame:
+    """(label, quota): floor(n x share) rows per class, plus one for the classes with the
+    largest remainders until the quotas sum to ``side`` (ties by class)."""
+    shares = counts.select(label_col, F.expr(f"n * {share.numerator} div {share.denominator}").alias("base"),
+                           F.expr(f"n * {share.numerator} % {share.denominator}").alias("rest"))
+    extra = F.lit(side) - F.sum("base").over(Window.partitionBy())
+    place = F.row_number().over(Window.orderBy(F.col("rest").desc(), label_col))
+    return shares.select(label_col, (F.col("base") + (place <= extra).cast("int")).alias("quota"))
 
 
-def _plan_cut(counts: dict, share: str) -> tuple[int, bool, dict]:
-    """Side size, whether the cut is stratified, and per-class quotas."""
-    n = sum(counts.values())
-    side = math.ceil(Fraction(share) * n)
-    k = len(counts)
-    stratified = min(counts.values(), default=0) >= 2 and side >= k and n - side >= k
-    return side, stratified, (largest_remainder_quotas(counts, side, Fraction(share)) if stratified else {})
+def _plan_cut(counts: DataFrame, share: str, label_col: str) -> tuple[int, DataFrame | None]:
+    """The side's size and, where classes can keep their proportions, its quota per class."""
+    total, classes, least = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("n"), F.min("n")).head()
+    side = math.ceil(Fraction(share) * total)
+    stratified = classes > 0 and least >= 2 and side >= classes and total - side >= classes
+    return side, largest_remainder_quotas(counts, side, Fraction(share), label_col) if stratified else None
 
 
 def _ranked(df: DataFrame, seed: int, salt: str, label_col: str, id_cols: tuple[str, ...],
@@ -97,7 +90,7 @@ def _ranked(df: DataFrame, seed: int, salt: str, label_col: str, id_cols: tuple[
 
 def stratified_split(df: DataFrame, seed: int = DEFAULT_SEED, test_share: str = "0.20",
                      validation_share: str = "0.25", label_col: str = LABEL,
-                     id_cols: tuple[str, ...] = ID_COLUMNS, counts: dict | None = None) -> DataFrame:
+                     id_cols: tuple[str, ...] = ID_COLUMNS, counts: DataFrame | None = None) -> DataFrame:
     """Adds ``split``: test gets ceil(test_share N) rows, validation
     ceil(validation_share R) of the rest R, train the remainder; classes keep
     their proportions by largest remainder.  A cut falls back to an
@@ -106,36 +99,34 @@ def stratified_split(df: DataFrame, seed: int = DEFAULT_SEED, test_share: str =
 
     When both cuts are stratified one ranking serves both: within a class,
     the rows after the test quota are still in uniformly random order, so
-    the next ones form the validation side.  Per-class counts are the only
-    thing collected, and only once unless the first cut is unstratified."""
+    the next ones form the validation side."""
+    columns = df.columns
     counts = counts if counts is not None else class_counts(df, label_col)
-    side1, strat1, q1 = _plan_cut(counts, test_share)
-    if strat1:
-        rest_counts = {k: c - q1.get(k, 0) for k, c in counts.items()}
-        side2, strat2, q2 = _plan_cut(rest_counts, validation_share)
-        ranked = _ranked(df, seed, "split", label_col, id_cols, True)
-        cap1 = literal_lookup(q1, F.col(label_col), 0)
-        if strat2:
-            cap2 = cap1 + literal_lookup(q2, F.col(label_col), 0)
-            split = (F.when(F.col("_rank") < cap1, "test")
-                     .when(F.col("_rank") < cap2, "validation").otherwise("train"))
-            return ranked.withColumn("split", split).drop("_rank")
-        test = ranked.filter(F.col("_rank") < cap1).drop("_rank").withColumn("split", F.lit("test"))
-        rest = ranked.filter(F.col("_rank") >= cap1).drop("_rank")
-        second = _ranked(rest, seed, "split_validation", label_col, id_cols, False)
-        second = second.withColumn("split", F.when(F.col("_rank") < side2, "validation")
-                                   .otherwise("train")).drop("_rank")
-        return test.unionByName(second)
-    ranked = _ranked(df, seed, "split", label_col, id_cols, False)
-    test = ranked.filter(F.col("_rank") < side1).drop("_rank").withColumn("split", F.lit("test"))
-    rest = ranked.filter(F.col("_rank") >= side1).drop("_rank")
-    rest_counts = class_counts(rest, label_col)
-    side2, strat2, q2 = _plan_cut(rest_counts, validation_share)
-    second = _ranked(rest, seed, "split_validation", label_col, id_cols, strat2)
-    cap2 = literal_lookup(q2, F.col(label_col), 0) if strat2 else F.lit(side2)
-    second = second.withColumn("split", F.when(F.col("_rank") < cap2, "validation")
-                               .otherwise("train")).drop("_rank")
-    return test.unionByName(second)
+    test_side, test_quotas = _plan_cut(counts, test_share, label_col)
+    if test_quotas is not None:
+        left = materialize(counts.join(test_quotas, label_col).select(label_col, (F.col("n") - F.col("quota")).alias("n"), "quota"))
+        side, quotas = _plan_cut(left, validation_share, label_col)
+        if quotas is not None:
+            caps = left.join(quotas.withColumnRenamed("quota", "_more"), label_col).select(
+                label_col, F.col("quota").alias("_test"), (F.col("quota") + F.col("_more")).alias("_validation"))
+            ranked = _ranked(df, seed, "split", label_col, id_cols, True).join(caps, label_col)
+            split = (F.when(F.col("_rank") < F.col("_test"), "test")
+                     .when(F.col("_rank") < F.col("_validation"), "validation").otherwise("train"))
+            return ranked.select(*columns, split.alias("split"))
+    test, rest = _cut(df, seed, "split", test_side, test_quotas, label_col, id_cols)
+    side, quotas = _plan_cut(class_counts(rest, label_col), validation_share, label_col)
+    validation, train = _cut(rest, seed, "split_validation", side, quotas, label_col, id_cols)
+    return (test.withColumn("split", F.lit("test")).unionByName(validation.withColumn("split", F.lit("validation")))
+            .unionByName(train.withColumn("split", F.lit("train"))))
+
+
+def _cut(df: DataFrame, seed: int, salt: str, side: int, quotas: DataFrame | None, label_col: str,
+         id_cols: tuple[str, ...]) -> tuple[DataFrame, DataFrame]:
+    """``side`` random rows, by class where there are quotas, and the rest."""
+    ranked = _ranked(df, seed, salt, label_col, id_cols, quotas is not None)
+    ranked = ranked.withColumn("quota", F.lit(side)) if quotas is None else ranked.join(quotas, label_col)
+    inside = F.col("_rank") < F.col("quota")
+    return ranked.filter(inside).select(*df.columns), ranked.filter(~inside).select(*df.columns)
 
 
 SPLIT_NAMES = ("train", "validation", "test")

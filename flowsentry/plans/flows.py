@@ -82,8 +82,9 @@ def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return cl.cleaning_audit(read_flow_exports(spark, data_dir))
 
 
-def label_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return features.label_dictionary(clean_table(spark, data_dir))
+def label_dictionary(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The label dictionary, saved so that ids can be decoded later."""
+    return materialize(features.label_dictionary(clean_table(spark, data_dir)), out_dir)
 
 
 def dataset_overview(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,10 +131,11 @@ def correlation_prune(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.correlation_prune(spark, clean_table(spark, data_dir))
 
 
-def variance_filter(spark: SparkSession, data_dir: str, threshold: float = 0.0) -> DataFrame:
+def variance_filter(spark: SparkSession, data_dir: str, threshold: float = 0.0, out_dir: str | None = None) -> DataFrame:
+    """The flow columns whose variance exceeds the threshold, saved as an ordered feature list."""
     kept = features.select_by_variance(clean_table(spark, data_dir), FLOW_COLUMNS, threshold)
     rows = [(i, f, v) for i, (_, _, f, v) in enumerate(kept)]
-    return spark.createDataFrame(rows, "position INT, feature STRING, variance DOUBLE")
+    return materialize(spark.createDataFrame(rows, "position INT, feature STRING, variance DOUBLE"), out_dir)
 
 
 def class_weight(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -151,7 +153,7 @@ def minmax_scale(spark: SparkSession, data_dir: str, state_dir: str | None = Non
     Each column's minimum and range are saved, so that values can be scaled back."""
     clean = clean_table(spark, data_dir)
     scaler = features.fit_minmax_scaler(clean, FLOW_COLUMNS)
-    scaler.to_frame(spark).write.mode("overwrite").parquet(state_dir or run_folder(spark, "minmax-scaler"))
+    scaler.to_frame(spark).write.parquet(state_dir or run_folder(spark, "minmax-scaler"))
     values = [scaler.z(i, F.col(c)).cast("float") for i, c in enumerate(FLOW_COLUMNS)]
     return clean.select(*ID_COLUMNS, F.array(*values).alias("features"))
 
@@ -172,8 +174,10 @@ def sample_rows(spark: SparkSession, data_dir: str, n: int = 5000, seed: int = D
     return sampling.sample_n(ids, n, seed)
 
 
-def stratified_split(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
-    return sampling.stratified_split(clean_ids(spark, data_dir), seed)
+def stratified_split(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED,
+                     out_dir: str | None = None) -> DataFrame:
+    """The split of every clean flow, written partitioned by split."""
+    return materialize(sampling.stratified_split(clean_ids(spark, data_dir), seed), out_dir, ("split",))
 
 
 def class_split_counts(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -258,7 +262,9 @@ def score_windows(spark: SparkSession, data_dir: str, stage: str = "robust",
                          "attack_probability", "predicted_binary_label")
 
 
-def sliding_windows(spark: SparkSession, data_dir: str, length: int = WINDOW_LENGTH) -> DataFrame:
+def sliding_windows(spark: SparkSession, data_dir: str, length: int = WINDOW_LENGTH,
+                    out_dir: str | None = None) -> DataFrame:
+    """Every window of ``length`` scaled flows within an export file, written as a table."""
     clean = clean_table(spark, data_dir)
     dictionary = features.label_dictionary(clean)
     scaler = load_scaler(spark, data_dir)
@@ -269,9 +275,9 @@ def sliding_windows(spark: SparkSession, data_dir: str, length: int = WINDOW_LEN
     w = win.frame("source_file", "position", length)
     framed = blocks.withColumn("steps", win.steps_column(list(scaler.columns), w))
     ends = win.complete_windows(framed, "position", length)
-    return ends.select("source_file", F.col("position").alias("window_end_row"),
-                       F.col("line_no").alias("window_end_line"), "label_multiclass",
-                       "label_binary", "steps")
+    return materialize(ends.select(
+        "source_file", F.col("position").alias("window_end_row"), F.col("line_no").alias("window_end_line"),
+        "label_multiclass", "label_binary", "steps"), out_dir)
 
 
 def sampled_windows(spark: SparkSession, data_dir: str, length: int = 20) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from flowsentry.functions.numeric import parse_number, safe_ratio
 from flowsentry.operators import detect
+from flowsentry.session import materialize
 from flowsentry.sources import requests as rq
 from flowsentry.sources.params import Scaler, load_detectors, load_scaler
 from flowsentry.sources.tables import read_table
@@ -21,9 +22,15 @@ def delivered_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return rq.first_delivery(read_table(spark, data_dir, "score_requests"))
 
 
-def parse_json_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    reqs = delivered_requests(spark, data_dir).filter(F.col("content_type") == rq.JSON_TYPE)
-    parsed = rq.parse_json_bodies(reqs)
+def parsed_json(reqs: DataFrame) -> DataFrame:
+    """The records of JSON requests, or one row with the reason where a body is not usable."""
+    return rq.parse_json_bodies(reqs.filter(F.col("content_type") == rq.JSON_TYPE))
+
+
+def parse_json_requests(spark: SparkSession, data_dir: str, quarantine_dir: str | None = None) -> DataFrame:
+    """One row per record of every usable JSON request; rejected ones are written to quarantine."""
+    parsed = materialize(parsed_json(delivered_requests(spark, data_dir)))
+    materialize(rejected_json(parsed), quarantine_dir)
     return parsed.filter(F.col("status") == "ok").select("request_id", "record_no", "fields")
 
 
@@ -32,16 +39,20 @@ def parse_csv_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return rq.parse_csv_bodies(reqs).select("request_id", "record_no", "fields")
 
 
-def quarantine_frame(reqs: DataFrame) -> DataFrame:
+def rejected_json(parsed: DataFrame) -> DataFrame:
+    return parsed.filter(F.col("status") != "ok").select(
+        "request_id", "client_id", F.lit(rq.JSON_TYPE).alias("content_type"), F.col("status").alias("reason"))
+
+
+def quarantine_frame(reqs: DataFrame, parsed: DataFrame | None = None) -> DataFrame:
     """Rejected requests with their reason, from first deliveries.
 
+    ``parsed`` may hold the parsed JSON bodies of ``reqs``, so that they are not parsed again.
+
     A CSV request is rejected when no data line survives; that is decided
     per request by counting kept lines inside its own row, so no join is
     needed and the same code runs on a stream."""
-    json_bad = rq.parse_json_bodies(reqs.filter(F.col("content_type") == rq.JSON_TYPE)) \
-        .filter(F.col("status") != "ok") \
-        .select("request_id", "client_id", F.lit(rq.JSON_TYPE).alias("content_type"),
-                F.col("status").alias("reason"))
+    json_bad = rejected_json(parsed_json(reqs) if parsed is None else parsed)
     csv_bad = rq.csv_kept_line_counts(reqs.filter(F.col("content_type") == rq.CSV_TYPE)) \
         .filter(F.col("kept") == 0) \
         .select("request_id", "client_id", F.lit(rq.CSV_TYPE).alias("content_type"),
@@ -51,14 +62,15 @@ def quarantine_frame(reqs: DataFrame) -> DataFrame:
     return json_bad.unionByName(csv_bad).unionByName(other)
 
 
-def quarantine_bad_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quarantine_frame(delivered_requests(spark, data_dir))
+def quarantine_bad_requests(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The quarantine table: requests that cannot be scored, with the reason."""
+    return materialize(quarantine_frame(delivered_requests(spark, data_dir)), out_dir)
 
 
-def request_records(reqs: DataFrame) -> DataFrame:
+def request_records(reqs: DataFrame, parsed: DataFrame | None = None) -> DataFrame:
     """(request_id, record_no, client_id, values MAP<STRING,DOUBLE>) of accepted
     records; a value is null unless it reads as a finite number."""
-    json_recs = rq.parse_json_bodies(reqs.filter(F.col("content_type") == rq.JSON_TYPE)) \
+    json_recs = (parsed_json(reqs) if parsed is None else parsed) \
         .filter(F.col("status") == "ok") \
         .select("request_id", "record_no", "client_id",
                 F.transform_values("fields", lambda k, v: parse_number(v)).alias("values"))
@@ -73,8 +85,9 @@ def record_z(scaler: Scaler) -> list[Column]:
             for i, f in enumerate(scaler.features)]
 
 
-def score_request_frame(reqs: DataFrame, scaler: Scaler, detectors: dict, stage: str = "robust") -> DataFrame:
-    records = request_records(reqs)
+def score_request_frame(reqs: DataFrame, scaler: Scaler, detectors: dict, stage: str = "robust",
+                        parsed: DataFrame | None = None) -> DataFrame:
+    records = request_records(reqs, parsed)
     aligned = records.select("request_id", "record_no", "client_id", *record_z(scaler))
     scored = detect.with_scores(aligned, detect.row_logit(detectors[(stage, "tabular")]))
     return scored.select("request_id", "record_no", "client_id",
@@ -82,11 +95,19 @@ def score_request_frame(reqs: DataFrame, scaler: Scaler, detectors: dict, stage:
                          "predicted_binary_label")
 
 
-def replay_score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_request_frame(delivered_requests(spark, data_dir), load_scaler(spark, data_dir),
                                load_detectors(spark, data_dir))
 
 
+def replay_score_requests(spark: SparkSession, data_dir: str, quarantine_dir: str | None = None) -> DataFrame:
+    """Score every usable request once; rejected ones are written to quarantine."""
+    reqs = delivered_requests(spark, data_dir)
+    parsed = materialize(parsed_json(reqs))
+    materialize(quarantine_frame(reqs, parsed), quarantine_dir)
+    return score_request_frame(reqs, load_scaler(spark, data_dir), load_detectors(spark, data_dir), parsed=parsed)
+
+
 def verdicts(scored: DataFrame) -> DataFrame:
     benign = F.col("predicted_binary_label") == 0
     confidence = F.when(benign, F.lit(1.0) - F.col("attack_probability")).otherwise(F.col("attack_probability"))
@@ -98,7 +119,7 @@ def verdicts(scored: DataFrame) -> DataFrame:
 
 
 def verdict_confidence(spark: SparkSession, data_dir: str) -> DataFrame:
-    return verdicts(replay_score_requests(spark, data_dir)).drop("client_id")
+    return verdicts(score_deliveries(spark, data_dir)).drop("client_id")
 
 
 def count_verdicts(verdict_rows: DataFrame) -> DataFrame:
@@ -106,7 +127,7 @@ def count_verdicts(verdict_rows: DataFrame) -> DataFrame:
 
 
 def verdict_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return count_verdicts(verdicts(replay_score_requests(spark, data_dir)))
+    return count_verdicts(verdicts(score_deliveries(spark, data_dir)))
 
 
 def request_feature_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

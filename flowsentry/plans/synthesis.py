@@ -35,24 +35,18 @@ def _attack_flows(spark: SparkSession, data_dir: str, reuse: bool = False) -> tu
 
 def fit_synthesizer(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     attacks, scaler = _attack_flows(spark, data_dir)
-    fitted = synth.fit_synthesizer(attacks, scaler)
-    frame = fitted.to_frame(spark)
-    frame.write.mode("overwrite").parquet(state_dir or run_folder(spark, "synthesizer"))
-    return frame
+    return materialize(synth.fit_synthesizer(attacks, scaler).to_frame(), state_dir)
 
 
 def sample_attack_labels(spark: SparkSession, data_dir: str, n: int = 10_000,
                          seed: int = DEFAULT_SEED) -> DataFrame:
     attacks = clean_table(spark, data_dir).filter(F.col(LABEL) != BENIGN)
-    shares = synth.class_shares(attacks)
-    if not shares:
-        raise ValueError("no attack flows to draw labels from")
-    return synth.sample_labels(spark, shares, n, seed)
+    return synth.sample_labels(sampling.class_counts(attacks), n, seed)
 
 
-def _labelled_rows(spark: SparkSession, fitted: synth.Synthesizer, scaler: Scaler, shares: dict, n: int,
-                   seed: int, salt: str) -> DataFrame:
-    labels = synth.sample_labels(spark, shares, n, seed, salt=f"{salt}:labels")
+def _labelled_rows(fitted: synth.Synthesizer, scaler: Scaler, shares: DataFrame, n: int, seed: int,
+                   salt: str) -> DataFrame:
+    labels = synth.sample_labels(shares, n, seed, salt=f"{salt}:labels")
     return synth.generate_rows(labels, fitted, scaler.columns, seed, salt=salt)
 
 
@@ -61,9 +55,9 @@ def generate_attack_rows(spark: SparkSession, data_dir: str, n: int | None = Non
     """max(4, floor(0.75 x clean attack flows)) synthetic rows unless n is given."""
     attacks, scaler = _attack_flows(spark, data_dir, reuse=True)
     fitted = synth.fit_synthesizer(attacks, scaler)
-    shares = synth.class_shares(attacks)
+    shares = sampling.class_counts(attacks)
     count = n if n is not None else max(4, math.floor(SYNTHETIC_MULTIPLIER * attacks.count()))
-    rows = _labelled_rows(spark, fitted, scaler, shares, count, seed, "rows")
+    rows = _labelled_rows(fitted, scaler, shares, count, seed, "rows")
     dictionary = features.label_dictionary(clean_table(spark, data_dir))
     coded = features.encode_labels(rows.drop("label_binary"), dictionary)
     return coded.select(F.col("draw_id").alias("row_id"), LABEL, "label_multiclass", "label_binary",
@@ -81,9 +75,9 @@ def generate_attack_windows(spark: SparkSession, data_dir: str, seed: int = DEFA
     scaled, scaler = scaled_clean(spark, data_dir, reuse=True)
     attacks = scaled.filter(F.col(LABEL) != BENIGN)
     fitted = synth.fit_synthesizer(attacks, scaler)
-    shares = synth.class_shares(attacks)
+    shares = sampling.class_counts(attacks)
     n = max(2, attack_window_count(scaled, length))
-    rows = _labelled_rows(spark, fitted, scaler, shares, n * length, seed, "windows")
+    rows = _labelled_rows(fitted, scaler, shares, n * length, seed, "windows")
     windows = synth.cut_windows(rows, scaler.columns, length)
     dictionary = features.label_dictionary(clean_table(spark, data_dir))
     coded = features.encode_labels(windows, dictionary)
@@ -102,9 +96,11 @@ def class_feature_stats(scaled: DataFrame, columns: tuple[str, ...]) -> DataFram
 def evasion_objective(spark: SparkSession, data_dir: str, stealth: float = START_STEALTH) -> DataFrame:
     scaled, scaler = scaled_clean(spark, data_dir, reuse=True)
     cols = scaler.columns
-    stats = collect_bounded(class_feature_stats(scaled, cols))
-    benign = {r["column"]: r["mean"] for r in stats if r[LABEL] == BENIGN}
-    attack = [r for r in stats if r[LABEL] != BENIGN]
+    benign = F.col(LABEL) == BENIGN
+    stats = class_feature_stats(scaled, cols).groupBy("column").agg(
+        F.max(F.when(benign, F.col("mean"))).alias("benign"),
+        F.sum(F.when(~benign, F.col("n") * F.col("mean"))).alias("attack_sum"),
+        F.sum(F.when(~benign, F.col("n") * F.col("var"))).alias("attack_spread")).collect()
     detector = load_detectors(spark, data_dir)[("baseline", "tabular")]
     p = collect_bounded(scaled.filter(F.col(LABEL) != BENIGN).agg(
         F.count(F.lit(1)).alias("rows"), F.avg(sigmoid(detect.row_logit(detector))).alias("p")), 1)[0]
@@ -112,12 +108,8 @@ def evasion_objective(spark: SparkSession, data_dir: str, stealth: float = START
     schema = "rows BIGINT, centroid_term DOUBLE, benign_term DOUBLE, stealth_term DOUBLE, total DOUBLE"
     if rows == 0:
         return spark.createDataFrame([(0, None, None, None, None)], schema)
-    spread = sum(r["n"] * r["var"] for r in attack)
-    centroid_term = CENTROID_WEIGHT * spread / (rows * len(cols))
-    batch_mean = {c: 0.0 for c in cols}
-    for r in attack:
-        batch_mean[r["column"]] += r["n"] * r["mean"] / rows
-    benign_term = BENIGN_WEIGHT * sum((batch_mean[c] - benign.get(c, 0.0)) ** 2 for c in cols) / len(cols)
+    centroid_term = CENTROID_WEIGHT * sum(r["attack_spread"] for r in stats) / (rows * len(cols))
+    benign_term = BENIGN_WEIGHT * sum((r["attack_sum"] / rows - (r["benign"] or 0.0)) ** 2 for r in stats) / len(cols)
     stealth_term = stealth * float(p["p"])
     total = centroid_term + benign_term + stealth_term
     return spark.createDataFrame([(rows, centroid_term, benign_term, stealth_term, total)],
@@ -137,41 +129,34 @@ def feedback_step(batch: DataFrame, fitted: synth.Synthesizer, scaler: Scaler, d
     objective, and move the offsets one gradient step to lower it."""
     cols = scaler.columns
     k = len(cols)
-    logit = detect.row_logit(detector)
-    scored = batch.withColumn("_p", sigmoid(logit))
-    per_class = collect_bounded(scored.groupBy(LABEL).agg(
-        F.count(F.lit(1)).alias("n"), F.sum("_p").alias("sp"), F.sum(F.col("_p") * (1 - F.col("_p"))).alias("spq"),
-        F.count_if(F.col("_p") >= 0.5).alias("flagged")))
-    means = F.create_map(*[x for c in fitted.classes for x in (F.lit(c), F.array(*[F.lit(v) for v in fitted.mean[c]]))])
-    long = scored.select(LABEL, F.posexplode(F.array(*[F.col(c) for c in cols])).alias("j", "x"))
-    dev = F.col("x") - F.get(means[F.col(LABEL)], F.col("j"))
-    per_feature = collect_bounded(long.groupBy(LABEL, "j").agg(
-        F.sum(dev).alias("s1"), F.sum(dev * dev).alias("s2"), F.sum("x").alias("sx")))
-    n = sum(r["n"] for r in per_class)
-    if n == 0:
+    gaps = F.zip_with(F.array(*cols), "mean", lambda x, m: (x - m) * (x - m))
+    scored = batch.join(fitted.parameters.select(LABEL, "mean"), LABEL).select(
+        LABEL, *cols, sigmoid(detect.row_logit(detector)).alias("p"),
+        F.aggregate(gaps, F.lit(0.0), lambda a, b: a + b).alias("gap"))
+    per_class = materialize(scored.groupBy(LABEL).agg(
+        F.count(F.lit(1)).alias("n"), F.sum("p").alias("p"), F.sum(F.col("p") * (1 - F.col("p"))).alias("slope"),
+        F.count_if(F.col("p") >= 0.5).alias("flagged"), F.sum("gap").alias("gap"),
+        F.array(*[F.sum(c) for c in cols]).alias("x")))
+    total = per_class.agg(*[F.sum(c).alias(c) for c in ("n", "p", "flagged", "gap")],
+                          F.array(*[F.sum(F.get("x", F.lit(j))) for j in range(k)]).alias("x")).head()
+    n = total["n"]
+    if not n:
         raise ValueError("empty generated batch")
-    s1 = {(r[LABEL], r["j"]): r["s1"] for r in per_feature}
-    sx = [0.0] * k
-    s2 = 0.0
-    for r in per_feature:
-        sx[r["j"]] += r["sx"]
-        s2 += r["s2"]
-    batch_mean = [v / n for v in sx]
-    objective = (CENTROID_WEIGHT * s2 / (n * k)
-                 + BENIGN_WEIGHT * sum((batch_mean[j] - benign[j]) ** 2 for j in range(k)) / k
-                 + stealth * sum(r["sp"] for r in per_class) / n)
-    weights = [detector.weights.get(f, 0.0) for f in scaler.features]
-    offset = {c: list(v) for c, v in fitted.offset.items()}
-    for r in per_class:
-        c = r[LABEL]
-        for j in range(k):
-            g = (CENTROID_WEIGHT * 2 * s1.get((c, j), 0.0) / (n * k)
-                 + BENIGN_WEIGHT * 2 * (batch_mean[j] - benign[j]) / k * r["n"] / n
-                 + stealth * r["spq"] * weights[j] / n)
-            offset[c][j] -= learning_rate * g
-    rate = sum(r["flagged"] for r in per_class) / n
-    tuned = synth.Synthesizer(fitted.features, fitted.classes, fitted.mean, fitted.std, offset)
-    return {"detection_rate": rate, "generator_loss": objective}, tuned
+    drift = [x / n - b for x, b in zip(total["x"], benign)]
+    objective = (CENTROID_WEIGHT * total["gap"] / (n * k) + BENIGN_WEIGHT * sum(d * d for d in drift) / k
+                 + stealth * total["p"] / n)
+    pull = F.array(*[F.lit(BENIGN_WEIGHT * 2 * d / k) for d in drift])
+    weights = F.array(*[F.lit(detector.weights.get(f, 0.0)) for f in scaler.features])
+
+    def step(offset: Column, j: Column) -> Column:
+        gradient = (CENTROID_WEIGHT * 2 / k * (F.get("x", j) - F.col("n") * F.get("mean", j))
+                    + F.get(pull, j) * F.col("n") + stealth * F.col("slope") * F.get(weights, j)) / n
+        return offset - F.coalesce(learning_rate * gradient, F.lit(0.0))  # a class without rows stays
+
+    moved = fitted.parameters.join(per_class, LABEL, "left").select(
+        LABEL, "mean", "std", F.transform("offset", step).alias("offset"))
+    return ({"detection_rate": total["flagged"] / n, "generator_loss": objective},
+            synth.Synthesizer(fitted.features, materialize(moved)))
 
 
 def feedback_rounds(spark: SparkSession, data_dir: str, rounds: int = 2, seed: int = DEFAULT_SEED,
@@ -180,9 +165,9 @@ def feedback_rounds(spark: SparkSession, data_dir: str, rounds: int = 2, seed: i
     fitted = synth.fit_synthesizer(scaled.filter(F.col(LABEL) != BENIGN), scaler)
     split = sampling.stratified_split(scaled.select("source_file", "line_no", LABEL, "label_binary"), seed)
     val_attacks = split.filter((F.col("split") == "validation") & (F.col("label_binary") == 1))
-    shares = synth.class_shares(val_attacks)
-    if not shares:
-        shares = synth.class_shares(scaled.filter(F.col(LABEL) != BENIGN))
+    shares = sampling.class_counts(val_attacks)
+    if shares.isEmpty():
+        shares = sampling.class_counts(scaled.filter(F.col(LABEL) != BENIGN))
     n = max(4, math.floor(SYNTHETIC_MULTIPLIER * val_attacks.count()))
     benign_row = collect_bounded(scaled.filter(F.col(LABEL) == BENIGN).agg(
         *[F.avg(c).alias(c) for c in scaler.columns]), 1)[0]
@@ -193,7 +178,7 @@ def feedback_rounds(spark: SparkSession, data_dir: str, rounds: int = 2, seed: i
 
 
 def tune_synthesizer(spark: SparkSession, fitted: synth.Synthesizer, scaler: Scaler, detector: LinearDetector,
-                     shares: dict, n: int, benign: list[float], rounds: int, seed: int,
+                     shares: DataFrame, n: int, benign: list[float], rounds: int, seed: int,
                      target: str) -> tuple[DataFrame, synth.Synthesizer]:
     """Tune the synthesizer against a frozen row detector, ``n`` attacks a round.
 
@@ -202,14 +187,14 @@ def tune_synthesizer(spark: SparkSession, fitted: synth.Synthesizer, scaler: Sca
     stealth = START_STEALTH
     history = []
     for round_id in range(1, rounds + 1):
-        batch = _labelled_rows(spark, fitted, scaler, shares, n, seed, f"round{round_id}")
-        batch.withColumn("round_id", F.lit(round_id)).write.mode("overwrite").parquet(
+        batch = _labelled_rows(fitted, scaler, shares, n, seed, f"round{round_id}")
+        batch.withColumn("round_id", F.lit(round_id)).write.parquet(
             os.path.join(target, "batches", f"round_id={round_id}"))
         batch = spark.read.parquet(os.path.join(target, "batches", f"round_id={round_id}"))
         result, fitted = feedback_step(batch, fitted, scaler, detector, benign, stealth)
         stealth = next_stealth(stealth, result["detection_rate"])
         history.append((round_id, result["detection_rate"], stealth, result["generator_loss"]))
-    fitted.to_frame(spark).write.mode("overwrite").parquet(os.path.join(target, "synthesizer"))
+    fitted.to_frame().write.parquet(os.path.join(target, "synthesizer"))
     return spark.createDataFrame(history, "round_id INT, detection_rate DOUBLE, stealth_weight DOUBLE, "
                                           "generator_loss DOUBLE"), fitted
 
@@ -240,7 +225,7 @@ def evaluation_grid(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED
     split = sampling.stratified_split(scaled, seed)
     held = materialize(split.filter(F.col("split").isin("validation", "test")))
     fitted = synth.fit_synthesizer(scaled.filter(F.col(LABEL) != BENIGN), scaler)
-    shares = synth.class_shares(scaled.filter(F.col(LABEL) != BENIGN))
+    shares = sampling.class_counts(scaled.filter(F.col(LABEL) != BENIGN))
     test_attack_rows = held.filter((F.col("split") == "test") & (F.col("label_binary") == 1)).count()
     parts = []
     for stage in STAGES:
@@ -253,9 +238,9 @@ def evaluation_grid(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED
     test_windows = window_scores(held.filter(F.col("split") == "test"), detectors[("robust", "sequence")],
                                  ["split", "source_file"], length)
     test_attack_windows = test_windows.filter(F.col("label_binary") == 1).count()
-    adv_rows = materialize(_labelled_rows(spark, fitted, scaler, shares, max(4, test_attack_rows), seed,
+    adv_rows = materialize(_labelled_rows(fitted, scaler, shares, max(4, test_attack_rows), seed,
                                           "adversarial_rows"))
-    adv_wrows = materialize(_labelled_rows(spark, fitted, scaler, shares, max(2, test_attack_windows) * length,
+    adv_wrows = materialize(_labelled_rows(fitted, scaler, shares, max(2, test_attack_windows) * length,
                                            seed, "adversarial_windows"))
     for stage in STAGES:
         r = detect.with_scores(adv_rows, detect.row_logit(detectors[(stage, "tabular")]))
@@ -284,10 +269,10 @@ def evaluate_sets(scored: DataFrame, target: str) -> DataFrame:
     grid = grid.select("stage", "split", "rows", "attack_rows", "accuracy", "precision", "recall", "f1", "roc_auc",
                        "false_positive_rate", "false_negative_rate")
     grid = materialize(grid)
-    grid.write.mode("overwrite").partitionBy("stage", "split").json(os.path.join(target, "metrics"))
-    metrics.confusion_matrix(counts, keys).write.mode("overwrite").partitionBy("stage", "split").csv(
+    grid.write.partitionBy("stage", "split").json(os.path.join(target, "metrics"))
+    metrics.confusion_matrix(counts, keys).write.partitionBy("stage", "split").csv(
         os.path.join(target, "confusion_matrix"), header=True)
-    metrics.classification_report(counts, keys).write.mode("overwrite").partitionBy("stage", "split").json(
+    metrics.classification_report(counts, keys).write.partitionBy("stage", "split").json(
         os.path.join(target, "classification_report"))
     return grid
 

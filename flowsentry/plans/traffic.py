@@ -8,6 +8,8 @@ features that differ most from typical benign traffic.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ from flowsentry.functions.numeric import finite_or_null, sigmoid
 from flowsentry.operators import detect, drift, features, ranking
 from flowsentry.plans.flows import clean_table, scaled_clean
 from flowsentry.schema import BENIGN, ID_COLUMNS, LABEL, WINDOW_LENGTH
+from flowsentry.session import materialize, run_folder
 from flowsentry.sources.params import Scaler, collect_bounded, load_detectors, load_scaler
 from flowsentry.sources.tables import read_table
 
@@ -31,29 +34,47 @@ def aligned_uploads(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Scal
     return uploads.select(*ID_COLUMNS, *features.aligned_z(uploads, scaler)), scaler
 
 
-def score_upload_frame(aligned: DataFrame, detectors: dict, stage: str = "robust",
-                       length: int = WINDOW_LENGTH) -> DataFrame:
-    """Row and window scores of aligned upload rows (z columns, source_file, line_no).
-
-    One pass: every row gets its row score and the score of the window that
-    ends at it (if the file has L rows up to it), then the two are emitted as
-    separate output rows."""
+def score_aligned(aligned: DataFrame, detectors: dict, stage: str = "robust", length: int = WINDOW_LENGTH) -> DataFrame:
+    """Aligned upload rows (z columns, source_file, line_no) with their position in the file,
+    ``row_probability`` and ``window_probability``, that of the window ending at the row
+    (null for the first L - 1 rows of a file). Both come from one pass."""
     positioned = ranking.file_positions(aligned)
-    scored = positioned.withColumn("_row", detect.row_logit(detectors[(stage, "tabular")]))
+    scored = positioned.withColumn("row_probability", sigmoid(detect.row_logit(detectors[(stage, "tabular")])))
     both = detect.window_logit_columns(scored, detectors[(stage, "sequence")], "source_file", "position",
                                        length, keep_all=True)
+    return both.withColumn("window_probability", sigmoid(F.col("logit"))).drop("logit")
+
+
+def list_scores(scored: DataFrame) -> DataFrame:
+    """One output row for each row score and each window score."""
     kinds = F.array(
-        F.struct(F.lit("row").alias("kind"), F.col("_row").alias("s")),
-        F.struct(F.lit("window").alias("kind"), F.col("logit").alias("s")))
-    out = both.select("source_file", "position", "line_no", F.inline(kinds)).filter(F.col("s").isNotNull())
-    p = sigmoid(F.col("s"))
-    return out.select("source_file", "kind", "position", "line_no", F.bround(p, 6).alias("attack_probability"),
-                      detect.flag(p).alias("predicted_binary_label"))
+        F.struct(F.lit("row").alias("kind"), F.col("row_probability").alias("p")),
+        F.struct(F.lit("window").alias("kind"), F.col("window_probability").alias("p")))
+    out = scored.select("source_file", "position", "line_no", F.inline(kinds)).filter(F.col("p").isNotNull())
+    return out.select("source_file", "kind", "position", "line_no", F.bround("p", 6).alias("attack_probability"),
+                      detect.flag(F.col("p")).alias("predicted_binary_label"))
 
 
-def score_files(spark: SparkSession, data_dir: str, stage: str = "robust") -> DataFrame:
+def score_upload_frame(aligned: DataFrame, detectors: dict, stage: str = "robust",
+                       length: int = WINDOW_LENGTH) -> DataFrame:
+    """Row and window scores of aligned upload rows, as separate output rows."""
+    return list_scores(score_aligned(aligned, detectors, stage, length))
+
+
+def score_files(spark: SparkSession, data_dir: str, stage: str = "robust", out_dir: str | None = None) -> DataFrame:
+    """Score every uploaded file.
+
+    Under ``out_dir``, ``rows`` gets the aligned features with their scores and ``windows`` the
+    window predictions, both in one folder for each uploaded file that has any."""
     aligned, _ = aligned_uploads(spark, data_dir)
-    return score_upload_frame(aligned, load_detectors(spark, data_dir), stage)
+    target = out_dir or run_folder(spark, "scored-files")
+    by_file = F.col("source_file").alias("file")
+    scored = materialize(score_aligned(aligned, load_detectors(spark, data_dir), stage).select("*", by_file),
+                         os.path.join(target, "rows"), ("file",))
+    listed = list_scores(scored)
+    listed.filter(F.col("kind") == "window").select("*", by_file).write.partitionBy("file").parquet(
+        os.path.join(target, "windows"))
+    return listed
 
 
 def summarize_file_scores(scored: DataFrame) -> DataFrame:
@@ -68,7 +89,8 @@ def summarize_file_scores(scored: DataFrame) -> DataFrame:
 
 
 def file_scoring_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return summarize_file_scores(score_files(spark, data_dir))
+    aligned, _ = aligned_uploads(spark, data_dir)
+    return summarize_file_scores(score_upload_frame(aligned, load_detectors(spark, data_dir)))
 
 
 def inverse_scale(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,5 @@
-"""Flow-record vocabulary: the 78 flow measures, their stored column names,
-the model feature subset and the label conventions.
+"""Flow-record vocabulary: the 78 flow measures, their stored column names
+and the label conventions.
 
 Flow exports name each measure by a display name such as ``Flow Bytes/s``;
 the stored tables use a normalised column name (``flow_bytes_s``).  Both
@@ -34,16 +34,6 @@ FLOW_FEATURES: tuple[str, ...] = (
     "Idle Mean", "Idle Std", "Idle Max", "Idle Min",
 )
 
-# Measures left out of the model features: always-zero flags and bulk counters.
-NON_MODEL_FEATURES: frozenset[str] = frozenset({
-    "Bwd PSH Flags", "Fwd URG Flags", "Bwd URG Flags",
-    "RST Flag Count", "CWE Flag Count", "ECE Flag Count",
-    "Fwd Avg Bytes/Bulk", "Fwd Avg Packets/Bulk", "Fwd Avg Bulk Rate",
-    "Bwd Avg Bytes/Bulk", "Bwd Avg Packets/Bulk", "Bwd Avg Bulk Rate",
-})
-
-MODEL_FEATURES: tuple[str, ...] = tuple(f for f in FLOW_FEATURES if f not in NON_MODEL_FEATURES)
-
 BENIGN = "BENIGN"
 LABEL = "label"
 ID_COLUMNS = ("source_file", "line_no")
@@ -60,5 +50,4 @@ def column_name(feature: str) -> str:
 
 
 FLOW_COLUMNS: tuple[str, ...] = tuple(column_name(f) for f in FLOW_FEATURES)
-MODEL_COLUMNS: tuple[str, ...] = tuple(column_name(f) for f in MODEL_FEATURES)
 FEATURE_BY_COLUMN: dict[str, str] = {column_name(f): f for f in FLOW_FEATURES}

@@ -1,7 +1,7 @@
 """Structured Streaming scorers for scoring requests and uploaded flow rows.
 
 Every stream checkpoints its progress and state, and writes each
-micro-batch's output under its batch id with overwrite, so a batch that is
-re-run after a stop or a lost executor replaces its own output instead of
-adding to it: results are exactly-once whatever the stops and restarts.
+micro-batch's output once under its batch id, so a batch that is re-run after
+a stop or a lost executor adds nothing: results are exactly-once whatever the
+stops and restarts.
 """

@@ -13,12 +13,12 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from flowsentry.plans.requests import count_verdicts, quarantine_frame, score_request_frame, verdicts
 from flowsentry.session import run_folder
 from flowsentry.sources.params import Scaler, load_detectors, load_scaler
 from flowsentry.sources.tables import stream_source
+from flowsentry.streaming.batches import read_batches, write_batch_once
 
 REQUEST_SCHEMA = "request_id BIGINT, client_id STRING, received_at TIMESTAMP, content_type STRING, body STRING"
 
@@ -44,9 +44,8 @@ def start_request_scoring(stream: DataFrame, scaler: Scaler, detectors: dict, ou
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         scored = score_request_frame(batch, scaler, detectors)
-        scored.write.mode("overwrite").parquet(os.path.join(out_dir, "scored", f"batch_id={batch_id}"))
-        quarantine_frame(batch).write.mode("overwrite").parquet(
-            os.path.join(out_dir, "quarantine", f"batch_id={batch_id}"))
+        write_batch_once(scored, os.path.join(out_dir, "scored"), batch_id)
+        write_batch_once(quarantine_frame(batch), os.path.join(out_dir, "quarantine"), batch_id)
         batch.unpersist()
 
     writer = deduped.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
@@ -55,7 +54,7 @@ def start_request_scoring(stream: DataFrame, scaler: Scaler, detectors: dict, ou
 
 
 def read_scored(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.parquet(os.path.join(out_dir, "scored")).drop("batch_id")
+    return read_batches(spark, os.path.join(out_dir, "scored"))
 
 
 def stream_score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,12 +70,12 @@ def stream_score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 def start_verdict_counts(stream: DataFrame, scaler: Scaler, detectors: dict, out_dir: str,
                          checkpoint: str, available_now: bool = True):
     """Running (client_id, verdict) counts; each micro-batch rewrites the
-    current totals as a new numbered snapshot."""
+    current totals."""
     scored = score_request_frame(first_arrivals(stream), scaler, detectors)
     counts = count_verdicts(verdicts(scored))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(os.path.join(out_dir, f"snapshot={batch_id:09d}"))
+        write_batch_once(batch, out_dir, batch_id)
 
     writer = counts.writeStream.outputMode("complete").foreachBatch(write_batch) \
         .option("checkpointLocation", checkpoint)
@@ -85,9 +84,7 @@ def start_verdict_counts(stream: DataFrame, scaler: Scaler, detectors: dict, out
 
 
 def read_latest_counts(spark: SparkSession, out_dir: str) -> DataFrame:
-    snapshots = spark.read.parquet(out_dir)
-    latest = snapshots.agg(F.max("snapshot")).collect()[0][0]
-    return snapshots.filter(F.col("snapshot") == latest).drop("snapshot")
+    return read_batches(spark, out_dir, newest_only=True)
 
 
 def stream_verdict_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,6 +18,7 @@ from flowsentry.schema import ID_COLUMNS
 from flowsentry.session import run_folder
 from flowsentry.sources.params import LinearDetector, Scaler, load_detectors, load_scaler
 from flowsentry.sources.tables import read_table, stream_source
+from flowsentry.streaming.batches import write_batch_once
 from flowsentry.streaming.requests import read_latest_counts
 from flowsentry.streaming.windows import read_upload_stream
 
@@ -32,9 +33,9 @@ def hourly_flags(uploads: DataFrame, scaler: Scaler, detector: LinearDetector) -
 
 
 def start_timeline(stream: DataFrame, scaler: Scaler, detector: LinearDetector, out_dir: str, checkpoint: str):
-    """Start the timeline; each micro-batch writes the current totals as a numbered snapshot."""
+    """Start the timeline; each micro-batch writes the current totals."""
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(os.path.join(out_dir, f"snapshot={batch_id:09d}"))
+        write_batch_once(batch, out_dir, batch_id)
 
     return hourly_flags(stream, scaler, detector).writeStream.outputMode("complete").foreachBatch(write_batch) \
         .option("checkpointLocation", checkpoint).trigger(availableNow=True).start()

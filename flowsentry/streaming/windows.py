@@ -31,6 +31,7 @@ from flowsentry.schema import WINDOW_LENGTH
 from flowsentry.session import run_folder
 from flowsentry.sources.params import LinearDetector, Scaler, load_detectors, load_scaler
 from flowsentry.sources.tables import stream_source
+from flowsentry.streaming.batches import read_batches, write_batch_once
 
 OUTPUT_SCHEMA = ("source_file STRING, kind STRING, position BIGINT, line_no BIGINT, "
                  "attack_probability DOUBLE, predicted_binary_label TINYINT, version BIGINT")
@@ -136,7 +137,7 @@ def start_window_scoring(stream: DataFrame, scaler: Scaler, detectors: dict, out
         _update(scorer), OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(os.path.join(out_dir, f"batch_id={batch_id}"))
+        write_batch_once(batch, out_dir, batch_id)
 
     writer = scored.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
@@ -145,7 +146,7 @@ def start_window_scoring(stream: DataFrame, scaler: Scaler, detectors: dict, out
 
 def read_window_scores(spark: SparkSession, out_dir: str) -> DataFrame:
     """The newest version of every (source_file, kind, position)."""
-    versions = spark.read.parquet(out_dir)
+    versions = read_batches(spark, out_dir)
     newest = versions.groupBy("source_file", "kind", "position").agg(
         F.max(F.struct("version", "line_no", "attack_probability", "predicted_binary_label")).alias("v"))
     return newest.select("source_file", "kind", "position", "v.line_no", "v.attack_probability",

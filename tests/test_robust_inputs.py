@@ -26,5 +26,6 @@ def test_half_a_surrogate_pair_is_replaced():
     assert (status, records) == ("ok", [(["a?"], ["?x"])])
 
 
-def test_no_class_gets_more_than_one_row_over_its_share():
-    assert largest_remainder_quotas({"a": 499, "b": 2}, 101, Fraction("0.2")) == {"a": 100, "b": 1}
+def test_no_class_gets_more_than_one_row_over_its_share(spark):
+    counts = spark.createDataFrame([("a", 499), ("b", 2)], "label STRING, n BIGINT")
+    assert sorted(map(tuple, largest_remainder_quotas(counts, 101, Fraction("0.2")).collect())) == [("a", 100), ("b", 1)]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter
+from fractions import Fraction
 
 import pytest
 
@@ -55,9 +56,9 @@ def test_single_row_class_falls_back_to_unstratified(spark):
     assert sizes == {"test": 9, "validation": 8, "train": 24}
 
 
-def test_largest_remainder_quotas_sum_to_side():
-    quotas = sampling.largest_remainder_quotas({"a": 5, "b": 3, "c": 2}, 3)
-    assert sum(quotas.values()) == 3
+def test_largest_remainder_quotas_sum_to_side(spark):
+    counts = spark.createDataFrame([("a", 5), ("b", 3), ("c", 2)], "label STRING, n BIGINT")
+    quotas = dict(map(tuple, sampling.largest_remainder_quotas(counts, 3, Fraction("0.3")).collect()))
     assert quotas == {"a": 1, "b": 1, "c": 1}
 
 
