@@ -9,13 +9,17 @@ from __future__ import annotations
 import math
 import os
 
+from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flowsentry.functions.hashing import key, row_identity
 from flowsentry.functions.numeric import sigmoid
 from flowsentry.operators import detect, features, metrics, ranking, sampling, synth
 from flowsentry.plans.flows import STAGES, clean_table, scaled_clean
-from flowsentry.schema import BENIGN, DEFAULT_SEED, LABEL, WINDOW_LENGTH
+from flowsentry.schema import BENIGN, DEFAULT_SEED, ID_COLUMNS, LABEL, WINDOW_LENGTH
 from flowsentry.session import materialize, run_folder
 from flowsentry.sources.params import LinearDetector, Scaler, collect_bounded, load_detectors
 
@@ -84,6 +88,43 @@ def generate_attack_windows(spark: SparkSession, data_dir: str, seed: int = DEFA
     return coded.select("window_id", "label_multiclass", F.lit(1).cast("tinyint").alias("label_binary"), "steps")
 
 
+def realism_score(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
+    """How hard generated attacks are to tell from real ones: ln 2 for pure guessing, less when they differ.
+
+    Each clean attack flow gets a generated twin of its class. Random forests judge them in two
+    halves, each by the forest that was fitted on the other half. Without attack flows the losses are null."""
+    schema = "real_rows BIGINT, generated_rows BIGINT, real_loss DOUBLE, fake_loss DOUBLE, realism DOUBLE"
+    attacks, scaler = _attack_flows(spark, data_dir, reuse=True)
+    if attacks.isEmpty():
+        return spark.createDataFrame([(0, 0, None, None, None)], schema)
+    real = attacks.withColumn("row_id", row_identity(*ID_COLUMNS))
+    made = synth.generate_rows(real.select("row_id", LABEL), synth.fit_synthesizer(attacks, scaler), scaler.columns,
+                               seed, id_col="row_id", salt="realism")
+    keep = ["row_id", LABEL, *scaler.columns]
+    both = real.select(*keep, F.lit(1.0).alias("real")).unionByName(made.select(*keep, F.lit(0.0).alias("real")))
+    coded = features.encode_labels(both, features.label_dictionary(attacks)) \
+        .withColumn("half", key(seed, "half", F.col("row_id")) % 2)
+    inputs = VectorAssembler(inputCols=["label_multiclass", *scaler.columns], outputCol="inputs").transform(coded)
+    data = materialize(inputs.select("half", "real", "inputs"))
+    judged = []
+    for half in (0, 1):
+        others = data.filter(F.col("half") != half)
+        if others.select("real").distinct().count() < 2:  # nothing to learn from: guess
+            judged.append(data.filter(F.col("half") == half).select("real", F.lit(0.5).alias("p")))
+            continue
+        forest = RandomForestClassifier(labelCol="real", featuresCol="inputs", numTrees=30, maxDepth=8,
+                                        minInstancesPerNode=3, seed=seed).fit(others)
+        chance = vector_to_array("probability")[1]
+        judged.append(forest.transform(data.filter(F.col("half") == half)).select(
+            "real", (0.01 + 0.98 * chance).alias("p")))  # never quite certain, so losses stay finite
+    is_real = F.col("real") == 1
+    losses = judged[0].unionByName(judged[1]).agg(
+        F.count_if(is_real).alias("real_rows"), F.count_if(~is_real).alias("generated_rows"),
+        F.avg(F.when(is_real, -F.log("p"))).alias("real_loss"),
+        F.avg(F.when(~is_real, -F.log(1 - F.col("p")))).alias("fake_loss"))
+    return losses.withColumn("realism", (F.col("real_loss") + F.col("fake_loss")) / 2)
+
+
 # ---- evasion objective and feedback ------------------------------------------
 
 def class_feature_stats(scaled: DataFrame, columns: tuple[str, ...]) -> DataFrame:
