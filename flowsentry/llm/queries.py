@@ -112,7 +112,8 @@ def score_language_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log probability of every document under a word model fitted to six of seven folds."""
     blocks = word_model.encode_blocks(read_table(spark, data_dir, "documents"), fold("doc_id", 7) != 2)
     words = word_model.count_words(blocks)
-    model = word_model.fit_word_model(words)
-    scored = word_model.score_blocks(blocks, words, model)
+    pairs = word_model.count_pairs(blocks)
+    model, known = word_model.fit_word_model(words, pairs)
+    scored = word_model.score_blocks(blocks, words, pairs, model, known)
     return scored.select(F.col("id").alias("doc_id"), (~F.col("train")).alias("held_out"), "n_tokens", "n_known",
                          F.lit(model.tokens).cast("bigint").alias("train_tokens"), "base_score", "score")

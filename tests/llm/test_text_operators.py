@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import random
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -221,20 +222,41 @@ def test_languages_are_told_apart(odd):
     assert odd.select(language.identify(F.col("text"), model, vocabulary)).count() == len(ODD) + 2
 
 
+def scored_by_word_model(docs, train):
+    blocks = word_model.encode_blocks(docs, train)
+    words, pairs = word_model.count_words(blocks), word_model.count_pairs(blocks)
+    model, known = word_model.fit_word_model(words, pairs)
+    return model, known, pairs, word_model.score_blocks(blocks, words, pairs, model, known)
+
+
 def test_word_model_counts_and_prefers_known_text(odd, empty):
     texts, _ = made_up_corpus(200)
     docs = odd.sparkSession.createDataFrame(list(enumerate(texts)) + [(900, None), (901, "zzyzx qwxk vbnm")], "doc_id bigint, text string")
-    blocks = word_model.encode_blocks(docs.repartition(3), F.col("doc_id") % 4 != 0)
-    words = word_model.count_words(blocks)
-    model = word_model.fit_word_model(words)
-    found = {r.id: r for r in word_model.score_blocks(blocks, words, model).collect()}
+    model, _, _, scored = scored_by_word_model(docs.repartition(3), F.col("doc_id") % 4 != 0)
+    found = {r.id: r for r in scored.collect()}
     learned = [t.lower().split() + [""] for i, t in enumerate(texts) if i % 4] + [["zzyzx", "qwxk", "vbnm", ""]]
     assert model.tokens == sum(map(len, learned)) and model.types == len({w for ws in learned for w in ws})
     assert found[900].n_tokens == 1 and found[900].train is False and found[0].n_known <= found[0].n_tokens
     assert found[4].score / found[4].n_tokens > found[901].score / found[901].n_tokens
-    blocks = word_model.encode_blocks(empty, F.lit(True))
-    words = word_model.count_words(blocks)
-    assert word_model.score_blocks(blocks, words, word_model.fit_word_model(words)).count() == 0
+    assert scored_by_word_model(empty, F.lit(True))[3].count() == 0
+
+
+def test_word_model_knows_the_order_of_words(spark):
+    """Pairs are counted over all blocks, and a text scores higher than the same words shuffled."""
+    texts, _ = made_up_corpus(200)
+    texts = [t.lower() for t in texts] + [PLAIN] * 20
+    shuffled = " ".join(sorted(PLAIN.split()))
+    docs = spark.createDataFrame([*enumerate(texts), (900, PLAIN), (901, shuffled)], "doc_id bigint, text string")
+    model, known, pairs, scored = scored_by_word_model(docs.repartition(3), F.col("doc_id") < 900)
+    found = {r.id: r for r in scored.where("id >= 900").collect()}
+    assert found[900].base_score == pytest.approx(found[901].base_score) and found[900].score > found[901].score + 5
+    lists = [["", *t.lower().split(), ""] for t in texts]
+    counts = Counter(pair for ws in lists for pair in zip(ws, ws[1:]))
+    key = {r.word: r.key for r in known.select("word", "key").collect()}
+    assert {(r.before, r.word): r.times for r in pairs.where("times is not null").collect()} == {
+        (key[u], key[w]): n for (u, w), n in counts.items() if n > 1}
+    rows = known.where("times > 0").agg(F.sum("chance3")).first()
+    assert 0.5 < rows[0] <= 1.001
 
 
 def test_seats_follow_the_restaurant_process():
