@@ -1,125 +1,26 @@
 """Streaming scoring of uploaded flow rows and their 10-row windows per file.
 
-Rows are grouped by source_file with ``applyInPandasWithState``.  The state
-of a file holds its distinct rows so far (line_no and model z values); a
-re-delivered line is ignored.  When a micro-batch brings rows for a file,
-the rows are merged in line_no order and every row score and window score
-from the earliest new line onwards is emitted again with the file's next
-version number; positions before it cannot change.  A late row therefore
-takes its line_no place, and the newest version of each (file, kind,
-position) equals the batch result over all rows.
-
-Scoring inside the group is vectorised NumPy over the file's rows; Spark
-partitions the files across tasks.  Limit: a file's state grows with its
-length, so a single endless file keeps all its rows in one state entry.
+The stream drops lines that were delivered before and appends the others, aligned to the
+scaler, to a table by micro-batch. Its state holds one small entry for each line, spread over
+all tasks, so a file may be of any length. Reading the scores numbers the lines that have
+arrived and scores them with the block-wise operators of batch scoring: a late row takes its
+line_no place, and the result equals that of a batch over all rows.
 """
 
 from __future__ import annotations
 
-import io
 import os
-from collections.abc import Iterator
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from flowsentry.operators import features
-from flowsentry.schema import WINDOW_LENGTH
+from flowsentry.plans.traffic import score_upload_frame
+from flowsentry.schema import ID_COLUMNS, WINDOW_LENGTH
 from flowsentry.session import run_folder
-from flowsentry.sources.params import LinearDetector, Scaler, load_detectors, load_scaler
+from flowsentry.sources.params import Scaler, load_detectors, load_scaler
 from flowsentry.sources.tables import stream_source
 from flowsentry.streaming.batches import read_batches, write_batch_once
 
-OUTPUT_SCHEMA = ("source_file STRING, kind STRING, position BIGINT, line_no BIGINT, "
-                 "attack_probability DOUBLE, predicted_binary_label TINYINT, version BIGINT")
-STATE_SCHEMA = "rows BINARY, version BIGINT"
-
-
-def _pack(lines: np.ndarray, z: np.ndarray) -> bytes:
-    buf = io.BytesIO()
-    np.savez(buf, lines=lines, z=z)
-    return buf.getvalue()
-
-
-def _unpack(blob: bytes) -> tuple[np.ndarray, np.ndarray]:
-    with np.load(io.BytesIO(blob)) as data:
-        return data["lines"], data["z"]
-
-
-def _sigmoid(s: np.ndarray) -> np.ndarray:
-    return 1.0 / (1.0 + np.exp(-s))
-
-
-class FileScorer:
-    """Row and window scores of one file's rows, as NumPy."""
-
-    def __init__(self, scaler: Scaler, row: LinearDetector, window: LinearDetector, length: int):
-        self.columns = list(scaler.columns)
-        self.length = length
-        self.row_w = np.array([row.weights.get(f, 0.0) for f in scaler.features])
-        self.row_b = row.intercept
-        stat = {s: np.array([window.weights.get((f, s), 0.0) for f in scaler.features])
-                for s in ("mean", "std", "last", "delta")}
-        self.win = stat
-        self.win_b = window.intercept
-
-    def rows(self, z: np.ndarray) -> np.ndarray:
-        return _sigmoid(self.row_b + z @ self.row_w)
-
-    def windows(self, z: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        """Probabilities of the windows ending at the given row indexes."""
-        if len(ends) == 0:
-            return np.zeros(0)
-        idx = ends[:, None] + np.arange(-(self.length - 1), 1)[None, :]
-        frames = z[idx]
-        mean = frames.mean(axis=1)
-        std = frames.std(axis=1)
-        last = frames[:, -1, :]
-        delta = last - frames[:, 0, :]
-        s = (self.win_b + mean @ self.win["mean"] + std @ self.win["std"] + last @ self.win["last"]
-             + delta @ self.win["delta"])
-        return _sigmoid(s)
-
-
-def _update(scorer: FileScorer):
-    def update(key: tuple, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        source_file = key[0]
-        new = pd.concat(list(batches), ignore_index=True)
-        if state.exists:
-            blob, version = state.get
-            lines, z = _unpack(blob)
-        else:
-            lines, z, version = np.zeros(0, dtype=np.int64), np.zeros((0, len(scorer.columns))), 0
-        new = new.drop_duplicates("line_no")
-        new = new[~new["line_no"].isin(lines)]
-        if new.empty:
-            return
-        all_lines = np.concatenate([lines, new["line_no"].to_numpy(dtype=np.int64)])
-        all_z = np.vstack([z, new[scorer.columns].to_numpy(dtype=np.float64)])
-        order = np.argsort(all_lines, kind="stable")
-        all_lines, all_z = all_lines[order], all_z[order]
-        version += 1
-        state.update((_pack(all_lines, all_z), version))
-        first = int(np.searchsorted(all_lines, new["line_no"].min()))
-        pos = np.arange(first, len(all_lines))
-        p_rows = scorer.rows(all_z[first:])
-        ends = pos[pos >= scorer.length - 1]
-        p_win = scorer.windows(all_z, ends)
-        out = pd.DataFrame({
-            "source_file": source_file,
-            "kind": ["row"] * len(pos) + ["window"] * len(ends),
-            "position": np.concatenate([pos, ends]).astype(np.int64),
-            "line_no": np.concatenate([all_lines[pos], all_lines[ends]]).astype(np.int64),
-            "attack_probability": np.round(np.concatenate([p_rows, p_win]), 6),
-            "predicted_binary_label": (np.concatenate([p_rows, p_win]) >= 0.5).astype(np.int8),
-            "version": version,
-        })
-        yield out
-    return update
-
 
 def read_upload_stream(spark: SparkSession, source_dir: str, schema, file_glob: str = "traffic_to_score*.parquet",
                        files_per_batch: int | None = None) -> DataFrame:
@@ -129,37 +30,30 @@ def read_upload_stream(spark: SparkSession, source_dir: str, schema, file_glob:
     return reader.parquet(source_dir)
 
 
-def start_window_scoring(stream: DataFrame, scaler: Scaler, detectors: dict, out_dir: str, checkpoint: str,
-                         stage: str = "robust", length: int = WINDOW_LENGTH, available_now: bool = True):
-    scorer = FileScorer(scaler, detectors[(stage, "tabular")], detectors[(stage, "sequence")], length)
-    aligned = stream.select("source_file", "line_no", *features.aligned_z(stream, scaler))
-    scored = aligned.groupBy("source_file").applyInPandasWithState(
-        _update(scorer), OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+def start_upload_stream(stream: DataFrame, scaler: Scaler, out_dir: str, checkpoint: str, available_now: bool = True):
+    """Append every uploaded line once, as aligned z values, to the batches under ``out_dir``."""
+    fresh = stream.dropDuplicates(list(ID_COLUMNS))
+    aligned = fresh.select(*ID_COLUMNS, *features.aligned_z(fresh, scaler))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         write_batch_once(batch, out_dir, batch_id)
 
-    writer = scored.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
+    writer = aligned.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
 
 
-def read_window_scores(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The newest version of every (source_file, kind, position)."""
-    versions = read_batches(spark, out_dir)
-    newest = versions.groupBy("source_file", "kind", "position").agg(
-        F.max(F.struct("version", "line_no", "attack_probability", "predicted_binary_label")).alias("v"))
-    return newest.select("source_file", "kind", "position", "v.line_no", "v.attack_probability",
-                         F.col("v.predicted_binary_label").cast("tinyint").alias("predicted_binary_label"))
+def read_window_scores(spark: SparkSession, out_dir: str, detectors: dict, stage: str = "robust",
+                       length: int = WINDOW_LENGTH) -> DataFrame:
+    """Row and window scores of all lines that have arrived."""
+    return score_upload_frame(read_batches(spark, out_dir), detectors, stage, length)
 
 
 def stream_score_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = run_folder(spark, "window-stream")
     schema = spark.read.parquet(os.path.join(data_dir, "traffic_to_score.parquet")).schema
     folder_in, pattern = stream_source(spark, data_dir, "traffic_to_score")
-    query = start_window_scoring(read_upload_stream(spark, folder_in, schema, pattern),
-                                 load_scaler(spark, data_dir), load_detectors(spark, data_dir),
-                                 os.path.join(folder, "out"), os.path.join(folder, "checkpoint"))
+    query = start_upload_stream(read_upload_stream(spark, folder_in, schema, pattern), load_scaler(spark, data_dir),
+                                os.path.join(folder, "out"), os.path.join(folder, "checkpoint"))
     query.awaitTermination()
-    return read_window_scores(spark, os.path.join(folder, "out"))
-
+    return read_window_scores(spark, os.path.join(folder, "out"), load_detectors(spark, data_dir))

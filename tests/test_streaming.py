@@ -6,11 +6,13 @@ from __future__ import annotations
 import os
 
 import pandas as pd
+from pyspark.sql import functions as F
 from flowsentry.plans import requests as batch_requests
 from flowsentry.plans import traffic
 from flowsentry.sources.params import load_detectors, load_scaler
 from flowsentry.streaming import requests as request_stream
 from flowsentry.streaming import windows as window_stream
+from flowsentry.streaming.batches import read_batches
 from tests.reference import frames_match
 
 
@@ -33,14 +35,14 @@ def test_window_stream_equals_batch_after_restart(spark, sf001, tmp_path):
     out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
 
     write_parts(uploads, src, "traffic_to_score", parts[:1])
-    q = window_stream.start_window_scoring(window_stream.read_upload_stream(spark, src, schema, files_per_batch=1),
-                                           scaler, detectors, out, ckpt)
+    q = window_stream.start_upload_stream(window_stream.read_upload_stream(spark, src, schema, files_per_batch=1),
+                                          scaler, out, ckpt)
     q.awaitTermination()
     write_parts(uploads, src, "traffic_to_score", parts)
-    q = window_stream.start_window_scoring(window_stream.read_upload_stream(spark, src, schema, files_per_batch=1),
-                                           scaler, detectors, out, ckpt)
+    q = window_stream.start_upload_stream(window_stream.read_upload_stream(spark, src, schema, files_per_batch=1),
+                                          scaler, out, ckpt)
     q.awaitTermination()
-    streamed = window_stream.read_window_scores(spark, out).toPandas()
+    streamed = window_stream.read_window_scores(spark, out, detectors).toPandas()
 
     all_rows = spark.read.schema(schema).parquet(src).dropDuplicates(["source_file", "line_no"])
     aligned = all_rows.select("source_file", "line_no", *traffic.features.aligned_z(all_rows, scaler))
@@ -49,6 +51,18 @@ def test_window_stream_equals_batch_after_restart(spark, sf001, tmp_path):
     assert ok, why
 
 
+def test_one_uploaded_file_is_spread_over_tasks(spark, sf001, tmp_path):
+    uploads = pd.read_parquet(os.path.join(sf001, "traffic_to_score.parquet")).head(400)
+    uploads["source_file"], uploads["line_no"] = "one.csv", range(len(uploads))
+    src, out = str(tmp_path / "src"), str(tmp_path / "out")
+    write_parts(uploads, src, "traffic_to_score", [uploads])
+    schema = spark.read.parquet(os.path.join(sf001, "traffic_to_score.parquet")).schema
+    window_stream.start_upload_stream(window_stream.read_upload_stream(spark, src, schema), load_scaler(spark, sf001),
+                                      out, str(tmp_path / "ckpt")).awaitTermination()
+    parts = read_batches(spark, out).groupBy(F.input_file_name()).count().collect()
+    assert len(parts) > 1 and sum(r["count"] for r in parts) == len(uploads)
+
+
 def test_request_stream_scores_each_request_once(spark, sf001, tmp_path):
     reqs = pd.read_parquet(os.path.join(sf001, "score_requests.parquet"))
     retries = reqs.sample(n=20, random_state=1).copy()
