@@ -54,7 +54,8 @@ def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def apply_quality_rules(spark: SparkSession, data_dir: str, max_rows: int = 4_000) -> DataFrame:
-    """Text counts of every document and whether the quality rules keep it."""
+    """Text counts of every document and whether the quality rules keep it; the rules' model is
+    fitted on at most ``max_rows`` labelled documents."""
     docs = read_table(spark, data_dir, "documents")
     sample = labelled_sample(docs, read_table(spark, data_dir, "labels"), "quality", max_rows)
     model = quality_rules.fit_ngram_model(column(sample, "text"),
@@ -62,11 +63,12 @@ def apply_quality_rules(spark: SparkSession, data_dir: str, max_rows: int = 4_00
     return docs.select("doc_id", quality_rules.judge(F.col("text"), model).alias("found")).select("doc_id", "found.*")
 
 
-def identify_languages(spark: SparkSession, data_dir: str, max_rows: int = 4_000) -> DataFrame:
-    """Language of every document; every fourth fold is held out of the training."""
+def identify_languages(spark: SparkSession, data_dir: str, max_rows: int = 1_000) -> DataFrame:
+    """Language of every document; every fourth fold is held out of the training. The model is
+    fitted on at most ``max_rows`` documents of each language, however rare it is."""
     docs = read_table(spark, data_dir, "documents")
     vocabulary = local_file(tokenizer_file("piece_bpe_32k.model"))
-    sample = labelled_sample(docs, docs.where(fold("doc_id", 4) != 2), "lang", max_rows)
+    sample = labelled_sample(docs, docs.where(fold("doc_id", 4) != 2), "lang", max_rows, each=True)
     model = language.fit_pieces(column(sample, "text"), column(sample, "label").to_pylist(), vocabulary)
     found = docs.select("doc_id", language.identify(F.col("text"), model, vocabulary).alias("found"))
     return found.select("doc_id", (fold("doc_id", 4) == 2).alias("held_out"),

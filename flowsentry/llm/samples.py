@@ -3,19 +3,24 @@
 from __future__ import annotations
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, max_rows: int,
-                    id_column: str = "doc_id", text_column: str = "text") -> pa.Table:
-    """(text, label) of at most ``max_rows`` labelled documents, drawn by a hash of the id.
+                    id_column: str = "doc_id", text_column: str = "text", each: bool = False) -> pa.Table:
+    """(text, label) of at most ``max_rows`` labelled documents, drawn by a hash of the id;
+    with ``each``, at most ``max_rows`` of every label, so that no rare label is left out.
 
     The draw depends on the ids alone, so it is repeatable. Labels that are null or have no
     document are passed over. ``max_rows`` bounds what reaches the driver."""
     ids = labels.where(F.col(label).isNotNull() & F.col(id_column).isNotNull()).select(
         F.col(id_column).alias("id"), F.col(label).alias("label"))
-    drawn = ids.orderBy(F.xxhash64("id"), "label").limit(max_rows)
+    if each:
+        place = F.row_number().over(Window.partitionBy("label").orderBy(F.xxhash64("id")))
+        drawn = ids.withColumn("place", place).where(F.col("place") <= max_rows).drop("place")
+    else:
+        drawn = ids.orderBy(F.xxhash64("id"), "label").limit(max_rows)
     rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).join(F.broadcast(drawn), "id")
     table = rows.select(F.xxhash64("id").alias("order"), "text", "label").toArrow()
     return table.sort_by("order").select(["text", "label"]).combine_chunks()

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from flowsentry.llm import exact_dedup, graph, language, near_dedup, packing, pieces, quality_rules, quality_trees
 from flowsentry.llm import toxicity, warc, word_model
+from flowsentry.llm.samples import labelled_sample
 from flowsentry.llm.storage import local_file, tokenizer_file
 
 DOCS = "doc_id bigint, text string, kept string, score string, digest string"
@@ -212,6 +213,12 @@ def test_language_sums_all_segmentations():
     assert language.forward(cut, chance)[-1, 0, 0] == pytest.approx(total(0))
 
 
+def test_rare_labels_are_drawn_too(spark):
+    docs = spark.range(5000).selectExpr("id as doc_id", "'text' as text", "if(id = 77, 'rare', if(id % 2 = 0, 'a', 'b')) as lang")
+    drawn = labelled_sample(docs, docs, "lang", 20, each=True)
+    assert Counter(drawn.column("label").to_pylist()) == {"a": 20, "b": 20, "rare": 1}
+
+
 def test_languages_are_told_apart(odd):
     texts = {"en": "the night was long and the river rose over the bridge", "de": "die Nacht war lang und der Fluss stieg über die Brücke"}
     vocabulary = local_file(tokenizer_file("piece_bpe_32k.model"))
