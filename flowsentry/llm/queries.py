@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowsentry.llm import (exact_dedup, language, near_dedup, packing, pieces, quality_rules, quality_trees, toxicity,
-                            warc, word_model)
+from flowsentry.llm import (exact_dedup, language, near_dedup, packing, phrases, pieces, quality_rules, quality_trees,
+                            shard_tree, toxicity, warc, word_model)
 from flowsentry.llm.samples import column, labelled_sample
 from flowsentry.llm.storage import local_file, tokenizer_file
 from flowsentry.session import run_folder
@@ -119,3 +119,20 @@ def score_language_model(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = word_model.score_blocks(blocks, words, pairs, model, known)
     return scored.select(F.col("id").alias("doc_id"), (~F.col("train")).alias("held_out"), "n_tokens", "n_known",
                          F.lit(model.tokens).cast("bigint").alias("train_tokens"), "base_score", "score")
+
+
+def mine_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 strongest collocations of every language among phrases that occur 100 times or more."""
+    return phrases.top_phrases(read_table(spark, data_dir, "documents"), least=100, top=2000)
+
+
+def shard_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A place for every document in 24 shards (two regions of three racks of four), and the shard it
+    would have if one more came in a region of its own. Only the document's id decides."""
+    tree = shard_tree.even_tree(regions=2, racks=3, shards=4)
+    text = F.coalesce("text", F.lit(""))
+    placed = read_table(spark, data_dir, "documents").select(
+        "doc_id", (F.octet_length(text) + 8).cast("bigint").alias("size"), F.crc32(text).alias("text_crc32"), F.lit("key").alias("law"),
+        shard_tree.place(F.col("doc_id"), tree)["shard"].alias("shard"),
+        shard_tree.place(F.col("doc_id"), shard_tree.with_new_region(tree))["shard"].alias("grown_shard"))
+    return shard_tree.number_rows(placed).select("doc_id", "size", "text_crc32", "law", "shard", "slot", "grown_shard")
