@@ -14,6 +14,7 @@ a wrong count, because all sums are grouped by the phrases' own text.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -29,10 +30,11 @@ from flowsentry.llm.text import hash_words, small_slices, split_words
 BREAKS = r"[.,;:!?\x0A-\x0D]"
 BREAK = ","  # never part of a word
 LONGEST = 5
-WAVES = (1 / 8, 1 / 2)  # shares of the frequent words' occurrences that lie below the second and third wave
+WAVES = (1 / 2,)  # below which share of the frequent words' occurrences each wave but the last grows words
 NO_LANGUAGE = "und"
 MIX = np.uint64(0x9E3779B97F4A7C15)
-BITMAP_BITS = (20, 28)  # least and largest size, as powers of two
+BITMAP_BITS = 25  # 4 MB
+STEPS = ((2,), (3,), (4, 5))  # phrase sizes counted in one pass; few phrases of three words are frequent
 LAST_PARTS = {size: f"last{size}" for size in range(2, LONGEST)}  # columns with the hashes of a phrase's last words
 COUNTED = ", ".join(["lang string", "phrase string", "size int", "hash bigint",
                      *(f"{name} bigint" for name in LAST_PARTS.values()), "f bigint"])
@@ -50,10 +52,10 @@ def top_phrases(docs: DataFrame, least: int = 100, top: int = 2000, text_column:
     slices = word_slices(docs, text_column, lang_column)
     words = written(_added(slices.mapInArrow(_count_words, COUNTED)), "words")
     totals = written(words.groupBy("lang").agg(F.sum("f").alias("n")), "words")
-    words = words.where(F.col("f") >= least)
-    frequent, waves = bitmap(words), written(_waves(words), "waves")
-    words = words.join(waves.select("lang", "width", "wave"), F.floor(F.log2("f")).eqNullSafe(F.col("width"))
-                       & (words["lang"] == waves["lang"])).select(words["*"], "wave")
+    words = words.where(F.col("f") >= least).withColumn("width", F.floor(F.log2("f")))
+    waves = written(_waves(words), "waves")
+    words = written(words.join(waves, ["lang", "width"]), "words")
+    frequent = bitmap(words)
     found = None
     for wave in range(len(WAVES) + 1):
         if found is not None:
@@ -145,25 +147,28 @@ def _added(counts: DataFrame) -> DataFrame:
 
 
 def bitmap(hashed: DataFrame) -> np.ndarray:
-    """A bitmap of the upper bits of all hashes, in bytes; sized by their number, 32 MB at most."""
-    bits = min(max(int(hashed.count()).bit_length() + 4, BITMAP_BITS[0]), BITMAP_BITS[1])
-    place = F.shiftrightunsigned("hash", 64 - bits)
-    block = 1 << 15
-    parts = hashed.groupBy(F.floor(place / block).alias("part")).agg(F.bitmap_construct_agg(place % block).alias("bits"))
-    found = np.zeros((1 << bits) // 8, np.uint8)
-    for row in parts.toLocalIterator():
-        found[row["part"] * block // 8:][:block // 8] = np.frombuffer(row["bits"], np.uint8)
+    """A bitmap, in bytes, of the upper ``BITMAP_BITS`` bits of all hashes. A few tasks make one each."""
+
+    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = np.zeros(1 << BITMAP_BITS, bool)
+        for batch in batches:
+            found[batch.column(0).to_numpy(zero_copy_only=False).view(np.uint64) >> np.uint64(64 - BITMAP_BITS)] = True
+        yield pa.RecordBatch.from_arrays([pa.array([zlib.compress(np.packbits(found, bitorder="little").tobytes(), 1)])], ["bits"])
+
+    found = np.zeros((1 << BITMAP_BITS) // 8, np.uint8)
+    for row in hashed.select("hash").where("hash is not null").coalesce(16).mapInArrow(mark, "bits binary").collect():
+        found |= np.frombuffer(zlib.decompress(row["bits"]), np.uint8)
     return found
 
 
 def within(bitmap: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    place = hashes >> np.uint64(64 - (8 * len(bitmap)).bit_length() + 1)
+    place = hashes >> np.uint64(64 - BITMAP_BITS)
     return (bitmap[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8)) & 1 == 1
 
 
 def _waves(words: DataFrame) -> DataFrame:
     """(lang, width, wave): the wave in which words that occur 2^width times or more are grown."""
-    widths = words.groupBy("lang", F.floor(F.log2("f")).alias("width")).agg(F.sum("f").alias("f"))
+    widths = words.groupBy("lang", "width").agg(F.sum("f").alias("f"))
     every = Window.partitionBy("lang")
     below = F.coalesce(F.sum("f").over(every.orderBy("width").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     share = below / F.sum("f").over(every)
@@ -173,19 +178,22 @@ def _waves(words: DataFrame) -> DataFrame:
 def _grow(slices: DataFrame, first: DataFrame, frequent: np.ndarray, least: int) -> DataFrame:
     """All phrases of two words or more that start with one of the ``first`` words and occur often enough."""
     grown, prefixes = None, [bitmap(first)]
-    for size in range(2, LONGEST + 1):
-        def count(batches: Iterator[pa.RecordBatch], size=size, prefixes=tuple(prefixes)) -> Iterator[pa.RecordBatch]:
+    for sizes in STEPS:
+        def count(batches: Iterator[pa.RecordBatch], sizes=sizes, prefixes=tuple(prefixes)) -> Iterator[pa.RecordBatch]:
             for part in _slices(batches):
-                places = np.flatnonzero(part.inside[:max(len(part.codes) - size + 1, 0)])
-                usable = part.inside & within(frequent, part.hash(1)[:len(part.codes)])
-                for k, prefix in enumerate(prefixes, start=1):
-                    places = places[usable[places + k]]
-                    places = places[within(prefix, part.hash(k)[places])]
-                yield part.counts(places, size)
+                usable = np.append(part.inside & within(frequent, part.hash(1)[:len(part.codes)]), np.zeros(LONGEST, bool))
+                places = np.flatnonzero(part.inside)
+                for size in range(2, sizes[-1] + 1):
+                    places = places[usable[places + size - 1]]
+                    if size <= len(prefixes) + 1:
+                        places = places[within(prefixes[size - 2], part.hash(size - 1)[places])]
+                    if size in sizes:
+                        yield part.counts(places, size)
 
         longer = written(_added(slices.mapInArrow(count, COUNTED)).where(F.col("f") >= least), "phrases")
         grown = longer if grown is None else grown.unionByName(longer)
-        prefixes.append(bitmap(longer))
+        if sizes != STEPS[-1]:
+            prefixes.append(bitmap(longer))
     return grown
 
 
@@ -194,7 +202,7 @@ def _settle(grown: DataFrame, slices: DataFrame, words: DataFrame, totals: DataF
 
     One more pass counts what growing from the first word leaves open: the phrases' last parts,
     and the phrases with one more word in front."""
-    last_parts = bitmap(grown.select(F.explode(F.array(*LAST_PARTS.values())).alias("hash")).where("hash is not null").distinct())
+    last_parts = bitmap(grown.select(F.explode(F.array(*LAST_PARTS.values())).alias("hash")))
     phrases = bitmap(grown)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
