@@ -25,7 +25,7 @@ from flowsentry.llm.storage import local_file, written
 from flowsentry.llm.text import small_slices
 from flowsentry.llm.word_tokens import WordTokenizer
 
-PIECE_NUMBERS = ("start", "length", "offset", "doc_tokens", "ids_crc32")
+PIECE_NUMBERS = ("start", "length", "offset", "doc_tokens")
 
 
 def tokenize(docs: DataFrame, tokenizer_path: str, end_id: int, id_column: str = "doc_id",
@@ -59,12 +59,11 @@ def tokenize(docs: DataFrame, tokenizer_path: str, end_id: int, id_column: str =
     return written(docs.select(id_column, text_column).mapInArrow(encode, schema), "tokens")
 
 
-def cut(tokens: DataFrame, length: int, with_ids: bool = True) -> DataFrame:
+def cut(tokens: DataFrame, length: int) -> DataFrame:
     """Second pass: the sequence records (sequence_id, offset, size, ids, pieces).
 
     A record of full ``size`` is a whole sequence; smaller ones are boundary records.
-    ``pieces`` lists the parts of documents in the record. ``with_ids=False`` leaves the
-    ids out (null) where only the layout is wanted."""
+    ``pieces`` lists the parts of documents in the record."""
     totals = tokens.groupBy("part").agg(F.sum("n").alias("n")).collect()
     base, before = {}, 0  # one entry for each partition of the input
     for row in sorted(totals):
@@ -86,18 +85,17 @@ def cut(tokens: DataFrame, length: int, with_ids: bool = True) -> DataFrame:
                         records.append(record)
                     take = min(n - done, length - record["offset"] - record["size"])
                     piece = ids[4 * done:4 * (done + take)]
-                    record["pieces"].append({
-                        "doc_id": doc_id, "start": done, "length": take, "offset": record["offset"] + record["size"],
-                        "doc_tokens": n, "ids_crc32": zlib.crc32(piece)})
+                    record["pieces"].append({"doc_id": doc_id, "start": done, "length": take,
+                                             "offset": record["offset"] + record["size"], "doc_tokens": n})
                     record["ids"].append(piece)
                     record["size"] += take
                     done += take
                 place = at + n
                 if len(records) > 500:
-                    yield pa.RecordBatch.from_pylist([_joined(r, with_ids) for r in records[:-1]], schema=schema)
+                    yield pa.RecordBatch.from_pylist([_joined(r) for r in records[:-1]], schema=schema)
                     del records[:-1]
         if records:
-            yield pa.RecordBatch.from_pylist([_joined(r, with_ids) for r in records], schema=schema)
+            yield pa.RecordBatch.from_pylist([_joined(r) for r in records], schema=schema)
 
     piece = T.StructType([T.StructField("doc_id", tokens.schema["doc_id"].dataType),
                           *(T.StructField(name, T.LongType()) for name in PIECE_NUMBERS)])
@@ -112,15 +110,29 @@ def _record_schema(id_type: pa.DataType) -> pa.Schema:
                       ("ids", pa.list_(pa.int32())), ("pieces", pa.list_(piece))])
 
 
-def _joined(record: dict, with_ids: bool) -> dict:
-    ids = np.frombuffer(b"".join(record["ids"]), "<u4").astype(np.int32) if with_ids else None
-    return record | {"ids": ids}
+def _joined(record: dict) -> dict:
+    return record | {"ids": np.frombuffer(b"".join(record["ids"]), "<u4").astype(np.int32)}
 
 
-def pieces(records: DataFrame) -> DataFrame:
-    """One row for each part of a document: its document, its place there, its sequence
-    and its offset in it, and a CRC-32 of its ids."""
-    return records.select("sequence_id", F.explode("pieces").alias("piece")).select("piece.*", "sequence_id")
+def pieces(sequences: DataFrame) -> DataFrame:
+    """One row for each part of a document in the packed sequences: its document, its place
+    there, its sequence and its offset in it, and a CRC-32 of its ids as they lie in the sequence."""
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids, found = batch.column("ids"), batch.column("pieces")
+            data = memoryview(ids.flatten().to_numpy(zero_copy_only=False).astype("<i4").tobytes())
+            begins = np.cumsum(ids.value_lengths().to_numpy()) - ids.value_lengths().to_numpy()
+            owners, parts = found.value_parent_indices().to_numpy(), found.flatten()
+            offsets, lengths = parts.field("offset").to_numpy(), parts.field("length").to_numpy()
+            starts = (begins[owners] + offsets) * 4
+            checks = [zlib.crc32(data[a:b]) for a, b in zip(starts.tolist(), (starts + lengths * 4).tolist())]
+            yield pa.RecordBatch.from_arrays([*parts.flatten(), pa.array(checks, pa.int64()), batch.column("sequence_id").take(pa.array(owners))],
+                                             ["doc_id", *PIECE_NUMBERS, "ids_crc32", "sequence_id"])
+
+    piece = sequences.schema["pieces"].dataType.elementType.fields
+    schema = T.StructType([*piece, T.StructField("ids_crc32", T.LongType()), T.StructField("sequence_id", T.LongType())])
+    return sequences.select("sequence_id", "ids", "pieces").mapInArrow(read, schema)
 
 
 def sequences(records: DataFrame, length: int) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from flowsentry.llm import (exact_dedup, language, near_dedup, packing, phrases, pieces, quality_rules, quality_trees,
                             shard_tree, toxicity, warc, word_model)
 from flowsentry.llm.samples import column, labelled_sample
-from flowsentry.llm.storage import local_file, tokenizer_file
+from flowsentry.llm.storage import local_file, tokenizer_file, written
 from flowsentry.session import run_folder
 from flowsentry.sources.tables import read_table
 
@@ -91,8 +91,8 @@ def archive_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def pack_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack all documents into sequences of 4,096 tokens; one row for each part of a document."""
     tokens = packing.tokenize(read_table(spark, data_dir, "documents"), tokenizer_file("word_bpe_49k.json"), end_id=2)
-    layout = packing.pieces(packing.cut(tokens, SEQUENCE_TOKENS, with_ids=False))
-    return layout.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
+    packed = written(packing.sequences(packing.cut(tokens, SEQUENCE_TOKENS), SEQUENCE_TOKENS), "sequences")
+    return packing.pieces(packed).select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
 
 
 def encode_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,6 +17,10 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, max_rows: in
     ids = labels.where(F.col(label).isNotNull() & F.col(id_column).isNotNull()).select(
         F.col(id_column).alias("id"), F.col(label).alias("label"))
     if each:
+        # a hash limit from the label's count leaves about twice the wanted rows to be ranked
+        counts = ids.groupBy("label").agg(F.count("*").alias("rows"))
+        chance = (F.pmod(F.xxhash64("id", F.lit("draw")), F.lit(1 << 30)) / (1 << 30))
+        ids = ids.join(counts, "label").where(chance * F.col("rows") < 2 * max_rows + 100).drop("rows")
         place = F.row_number().over(Window.partitionBy("label").orderBy(F.xxhash64("id")))
         drawn = ids.withColumn("place", place).where(F.col("place") <= max_rows).drop("place")
     else:

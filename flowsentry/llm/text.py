@@ -8,6 +8,8 @@ distinct word and carried back by position.
 
 from __future__ import annotations
 
+import ctypes
+import sys
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -93,3 +95,13 @@ def small_slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[pa.Array
         to = max(at + 1, int(np.searchsorted(ends, before + limit, side="right")))
         yield texts.slice(at, to - at)
         at = to
+    give_back_memory()
+
+
+def give_back_memory() -> None:
+    """Return freed memory to the system: Python workers live on between tasks, beside the JVM."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux":
+        trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # glibc only
+        if trim:
+            trim(0)

@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import hashlib
+import math
 import random
+import zlib
 from collections import Counter
+from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
@@ -38,9 +41,9 @@ def test_packing_gives_every_token_once(odd, empty):
     from tokenizers import Tokenizer
 
     path, length = tokenizer_file("word_bpe_49k.json"), 64
-    records = packing.cut(packing.tokenize(odd, path, end_id=2), length)
+    packed = packing.sequences(packing.cut(packing.tokenize(odd, path, end_id=2), length), length)
     stream, ids_of = {}, Tokenizer.from_file(path)
-    found = {r.sequence_id: r for r in packing.sequences(records, length).collect()}
+    found = {r.sequence_id: r for r in packed.collect()}
     assert sorted(found) == list(range(len(found)))
     assert all(len(found[i].ids) == length for i in range(len(found) - 1))
     for row in found.values():
@@ -51,7 +54,22 @@ def test_packing_gives_every_token_once(odd, empty):
         want = ids_of.encode(text or "", add_special_tokens=False).ids + [2]
         parts = [part for _, part in sorted(stream[doc_id])]
         assert sum(parts, []) == (want if doc_id != 3 else want * 2)
-    assert packing.pieces(packing.cut(packing.tokenize(empty, path, 2), length)).count() == 0
+    checks = [(r.sequence_id, r.offset, r.ids_crc32) for r in packing.pieces(packed).collect()]
+    want = [(i, p.offset, zlib.crc32(np.array(row.ids[p.offset:p.offset + p.length], "<u4").tobytes()))
+            for i, row in found.items() for p in row.pieces]
+    assert sorted(checks) == sorted(want)
+    assert packing.pieces(packing.sequences(packing.cut(packing.tokenize(empty, path, 2), length), length)).count() == 0
+
+
+def test_word_table_is_emptied_when_full(monkeypatch):
+    from flowsentry.llm import word_tokens
+
+    definition, texts = open(tokenizer_file("word_bpe_49k.json")).read(), pa.array([f"word{i} again {PLAIN}" for i in range(50)])
+    want, counts = word_tokens.WordTokenizer(definition).encode(texts)
+    monkeypatch.setattr(word_tokens, "TABLE_BYTES", 10)
+    tokenizer = word_tokens.WordTokenizer(definition)
+    assert np.concatenate([tokenizer.encode(texts.slice(i, 5))[0] for i in range(0, 50, 5)]).tolist() == want.tolist()
+    assert len(counts) == 50 and len(tokenizer.words) < 40
 
 
 def test_encoding_equals_the_library(odd):
@@ -200,23 +218,51 @@ def test_text_counts_by_hand():
 
 
 def test_language_sums_all_segmentations():
+    """Also with the longest pieces, in long words, and beside words of other lengths."""
     vocabulary = local_file(tokenizer_file("piece_bpe_32k.model"))
-    size = len(language.piece_table(vocabulary)[0]) + 1
-    chance = np.random.default_rng(0).random((size, 1))
-    word, cut = "▁there", language.lattice(["▁there"], vocabulary)
+    processor = language.load_model(vocabulary)
+    pieces = {processor.id_to_piece(i).lower() for i in range(processor.get_piece_size())
+              if not (processor.is_control(i) or processor.is_byte(i) or processor.is_unknown(i))}
+    longest = max((piece.strip("▁") for piece in pieces if piece.strip("▁").isalpha()), key=len)
+    words = ["there", longest, (longest + "andthenanother") * 3, "naïve" * 12, "w" * 700]
+    assert len(longest) >= 12 and len(words[2]) > 60
+    hashes = language.piece_table(vocabulary)[0]
+    chance = np.random.default_rng(0).random((len(hashes) + 1, 2)) / 1000
+    row_of = {piece: int(np.searchsorted(hashes, np.uint64(language._hash(piece)))) for piece in pieces}
+
+    def plain(word: str, column: int) -> float:
+        """Exact sums as fractions of whole numbers, which cannot underflow."""
+        sums = [Fraction(1)]
+        for end in range(1, len(word) + 1):
+            sums.append(sum(sums[start] * Fraction(chance[row_of.get(word[start:end], len(hashes)), column])
+                            for start in range(max(0, end - 20), end) if word[start:end] in row_of or end - start == 1))
+        return math.log(sums[-1].numerator) - math.log(sums[-1].denominator)
+
+    logs = language.PieceModel(("a", "b"), chance).word_logs(pa.array(words), vocabulary)
+    for word, found in zip(words, logs):
+        assert found.tolist() == pytest.approx([plain("▁" + word, column) for column in (0, 1)], rel=1e-9)
+
+
+def test_long_words_are_learned_like_short_ones(monkeypatch):
+    vocabulary = local_file(tokenizer_file("piece_bpe_32k.model"))
+    texts = pa.array(["the longest night of the year", "internationalization and counterrevolutionaries", PLAIN])
+    plain = language.fit_pieces(texts, ["en"] * 3, vocabulary)
+    monkeypatch.setattr(language, "LONG_WORD", 2)
+    assert np.allclose(language.fit_pieces(texts, ["en"] * 3, vocabulary).chance, plain.chance, rtol=1e-9)
 
-    def total(start: int) -> float:
-        return 1.0 if start == len(word) else sum(
-            chance[cut.pieces[k][0, start], 0] * total(start + k + 1)
-            for k in range(len(word) - start) if cut.pieces[k][0, start] >= 0)
 
-    assert language.forward(cut, chance)[-1, 0, 0] == pytest.approx(total(0))
+def test_without_languages_nothing_is_guessed(odd):
+    vocabulary = local_file(tokenizer_file("piece_bpe_32k.model"))
+    model = language.fit_pieces(pa.array([], pa.string()), [], vocabulary)
+    found = odd.select(language.identify(F.col("text"), model, vocabulary).alias("found")).select("found.*").collect()
+    assert {tuple(row) for row in found} == {("und", 0.0)} and len(found) == len(ODD) + 2
 
 
 def test_rare_labels_are_drawn_too(spark):
     docs = spark.range(5000).selectExpr("id as doc_id", "'text' as text", "if(id = 77, 'rare', if(id % 2 = 0, 'a', 'b')) as lang")
     drawn = labelled_sample(docs, docs, "lang", 20, each=True)
     assert Counter(drawn.column("label").to_pylist()) == {"a": 20, "b": 20, "rare": 1}
+    assert labelled_sample(docs, docs.limit(0), "lang", 20, each=True).num_rows == 0
 
 
 def test_languages_are_told_apart(odd):
