@@ -27,9 +27,9 @@ def write_batch_once(batch: DataFrame, out_dir: str, batch_id: int) -> None:
         batch.write.parquet(os.path.join(out_dir, f"batch_id={name}", f"attempt={uuid.uuid4().hex[:12]}"))
 
 
-def read_batches(spark: SparkSession, out_dir: str, newest_only: bool = False) -> DataFrame:
-    """The rows of all complete batches, or of the newest one."""
-    paths = complete_attempts(spark, out_dir)
+def read_batches(spark: SparkSession, out_dir: str, newest_only: bool = False, only: int | None = None) -> DataFrame:
+    """The rows of all complete batches, of the newest one, or ``only`` of one."""
+    paths = complete_attempts(spark, out_dir, "*" if only is None else f"{only:012d}")
     if not paths:
         raise FileNotFoundError(f"no complete batch under {out_dir}")
     return spark.read.parquet(*(paths[-1:] if newest_only else paths))
