@@ -10,14 +10,19 @@ from pyspark.sql import functions as F
 DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
 
+# The least value that rounds to infinity as a FLOAT.
+FLOAT_LIMIT = 3.4028235677973366e38
+
+
 def finite_or_null(c: Column) -> Column:
     """A double value, with NaN and +/-infinity turned into null."""
     return F.when(~F.isnan(c) & (F.abs(c) != F.lit(float("inf"))), c)
 
 
-def parse_number(c: Column) -> Column:
-    """Text to a finite double, or null when the cell is not a plain decimal
-    number (``DECIMAL_PATTERN``).
+def parse_number(c: Column, limit: float = float("inf")) -> Column:
+    """Text to a double smaller than ``limit`` either way, or null when the cell
+    is not a plain decimal number (``DECIMAL_PATTERN``). NaN counts as larger
+    than any limit.
 
     Edge spaces are ignored.  ``try_cast`` also accepts the spellings
     ``Infinity`` and ``NaN``, type suffixes (``1d``, ``2f``) and hex floats
@@ -25,7 +30,7 @@ def parse_number(c: Column) -> Column:
     those, which is cheaper per cell than matching the full pattern."""
     text = F.trim(c)
     value = text.try_cast("double")
-    return F.when(~F.lower(text).rlike("[dfx]"), finite_or_null(value))
+    return F.when(~F.lower(text).rlike("[dfx]") & (F.abs(value) < limit), value)
 
 
 def sigmoid(s: Column) -> Column:

@@ -23,14 +23,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flowsentry.functions.numeric import parse_number, strip_edges
+from flowsentry.functions.numeric import FLOAT_LIMIT, parse_number, strip_edges
 from flowsentry.schema import BENIGN, FLOW_COLUMNS, LABEL
 
 
 def parse_flows(raw: DataFrame, columns: tuple[str, ...] = FLOW_COLUMNS) -> DataFrame:
     """source_file, line_no, ``values`` = the flow cells parsed as an
-    ARRAY<DOUBLE> in column order (null where missing), and the stripped
-    label (null when empty).
+    ARRAY<DOUBLE> in column order (null where missing or beyond the range of
+    FLOAT), and the stripped label (null when empty).
 
     The cells are parsed by one lambda over an array rather than 78 separate
     expressions, which keeps the generated code small."""
@@ -38,7 +38,7 @@ def parse_flows(raw: DataFrame, columns: tuple[str, ...] = FLOW_COLUMNS) -> Data
     cells = F.array(*[F.col(c).cast("string") for c in columns])
     return raw.select(
         "source_file", "line_no",
-        F.transform(cells, parse_number).alias("values"),
+        F.transform(cells, lambda cell: parse_number(cell, FLOAT_LIMIT)).alias("values"),
         F.when(label != "", label).alias(LABEL),
     )
 

@@ -113,12 +113,12 @@ def label_distribution(clean: DataFrame, benign: str = BENIGN) -> DataFrame:
     both = classes.select(F.lit("class").alias("level"), LABEL, "row_count").unionByName(binary)
     total = F.sum(F.when(F.col("level") == "class", F.col("row_count"))).over(Window.partitionBy())
     return both.select("level", LABEL, "row_count",
-                       F.bround(F.try_divide(100.0 * F.col("row_count"), total), 1).alias("percentage"))
+                       F.coalesce(F.bround(F.try_divide(100.0 * F.col("row_count"), total), 1), F.lit(0.0)).alias("percentage"))
 
 
 def numeric_summary(clean: DataFrame, columns: tuple[str, ...] = FLOW_COLUMNS,
                     approximate: bool = False, accuracy: int = 10000) -> DataFrame:
-    """count, mean, sample std, min, quartiles and max per column.
+    """count, mean, sample std, min, quartiles and max per column, also of columns without values.
 
     Exact quartiles take a second pass over the values (``exact_quantiles``). With
     ``approximate`` they come from a quantile sketch of rank error 1/accuracy in the
@@ -135,8 +135,9 @@ def numeric_summary(clean: DataFrame, columns: tuple[str, ...] = FLOW_COLUMNS,
     )
     if not approximate:
         stats = stats.join(exact_quantiles(long, quartiles), "column", "left")
-    return _with_names(stats, columns).select(
-        "feature", "count", "mean", "std", "min",
+    every = clean.sparkSession.createDataFrame([(c,) for c in columns], "column STRING")
+    return _with_names(every.join(stats, "column", "left"), columns).select(
+        "feature", F.coalesce("count", F.lit(0)).alias("count"), "mean", "std", "min",
         F.col("q")[0].cast("double").alias("q25"), F.col("q")[1].cast("double").alias("q50"),
         F.col("q")[2].cast("double").alias("q75"), "max", "position",
     )

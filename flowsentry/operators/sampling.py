@@ -15,14 +15,15 @@ from __future__ import annotations
 import math
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from flowsentry.functions.hashing import key, row_identity
+from flowsentry.functions.hashing import KEY_BITS, key, row_identity
 from flowsentry.operators.ranking import random_key_rank
 from flowsentry.schema import DEFAULT_SEED, ID_COLUMNS, LABEL
 from flowsentry.session import materialize
 
+
 def class_counts(df: DataFrame, label_col: str = LABEL) -> DataFrame:
     """(label, n): rows per class, written once because several jobs read it."""
     return materialize(df.groupBy(label_col).agg(F.count(F.lit(1)).alias("n")))
@@ -81,11 +82,29 @@ def _plan_cut(counts: DataFrame, share: str, label_col: str) -> tuple[int, DataF
     return side, largest_remainder_quotas(counts, side, Fraction(share), label_col) if stratified else None
 
 
-def _ranked(df: DataFrame, seed: int, salt: str, label_col: str, id_cols: tuple[str, ...],
-            stratified: bool) -> DataFrame:
-    keyed = _keyed(df, seed, salt, id_cols)
-    groups = [label_col] if stratified else []
-    return random_key_rank(keyed, groups, "_key", list(id_cols), out="_rank").drop("_key")
+def cut_rows(keyed: DataFrame, caps: DataFrame, names: list[str], group_col: str, id_cols: tuple[str, ...]) -> DataFrame:
+    """(group, one column for each name): the first row past each cap, in random order, as (key, ids).
+
+    ``caps`` has a number of rows under each name; a cap beyond the group gives null. Rows are counted
+    by group and key range, which tells the range that holds each cut. Only rows of those ranges, one in
+    65,536, are sorted, so the table itself is never shuffled."""
+    width = 2 ** (KEY_BITS - 16)
+    ranged = keyed.withColumn("_range", F.floor(F.col("_key") / width).cast("bigint"))
+    counts = ranged.groupBy(group_col, "_range").agg(F.count(F.lit(1)).alias("_n"))
+    upto = F.sum("_n").over(Window.partitionBy(group_col).orderBy("_range"))
+    wanted = caps.select(group_col, F.inline(F.array(*[F.struct(F.lit(n).alias("_name"), F.col(n).alias("_cap")) for n in names])))
+    place = F.col("_cap") - F.col("_upto") + F.col("_n")
+    found = materialize(counts.withColumn("_upto", upto).join(wanted, group_col).withColumn("_place", place)
+                        .where((F.col("_place") >= 0) & (F.col("_place") < F.col("_n"))).select(group_col, "_range", "_name", "_place"))
+    order = Window.partitionBy(group_col, "_name").orderBy("_key", *id_cols)
+    rows = ranged.join(found, [group_col, "_range"]).select(group_col, "_name", "_place", "_key", *id_cols)
+    cuts = rows.withColumn("_row", F.row_number().over(order) - 1).where("_row = _place").groupBy(group_col).agg(*[
+        F.max(F.when(F.col("_name") == n, F.struct("_key", *id_cols))).alias(n) for n in names])
+    return materialize(caps.select(group_col).join(cuts, group_col, "left"))
+
+
+def _before(cut: str, id_cols: tuple[str, ...]) -> Column:
+    return F.col(cut).isNull() | (F.struct("_key", *id_cols) < F.col(cut))
 
 
 def stratified_split(df: DataFrame, seed: int = DEFAULT_SEED, test_share: str = "0.20",
@@ -97,9 +116,9 @@ def stratified_split(df: DataFrame, seed: int = DEFAULT_SEED, test_share: str =
     unstratified one when a class has fewer than 2 rows or a side would
     hold fewer rows than there are classes.
 
-    When both cuts are stratified one ranking serves both: within a class,
-    the rows after the test quota are still in uniformly random order, so
-    the next ones form the validation side."""
+    Each class is cut at two keys of its random order (``cut_rows``): rows before the
+    first form the test side, those before the second the validation side. So every row
+    finds its side where it lies."""
     columns = df.columns
     counts = counts if counts is not None else class_counts(df, label_col)
     test_side, test_quotas = _plan_cut(counts, test_share, label_col)
@@ -109,10 +128,11 @@ def stratified_split(df: DataFrame, seed: int = DEFAULT_SEED, test_share: str =
         if quotas is not None:
             caps = left.join(quotas.withColumnRenamed("quota", "_more"), label_col).select(
                 label_col, F.col("quota").alias("_test"), (F.col("quota") + F.col("_more")).alias("_validation"))
-            ranked = _ranked(df, seed, "split", label_col, id_cols, True).join(caps, label_col)
-            split = (F.when(F.col("_rank") < F.col("_test"), "test")
-                     .when(F.col("_rank") < F.col("_validation"), "validation").otherwise("train"))
-            return ranked.select(*columns, split.alias("split"))
+            keyed = _keyed(df, seed, "split", id_cols)
+            cuts = cut_rows(keyed, caps, ["_test", "_validation"], label_col, id_cols)
+            split = (F.when(_before("_test", id_cols), "test")
+                     .when(_before("_validation", id_cols), "validation").otherwise("train"))
+            return keyed.join(cuts, label_col).select(*columns, split.alias("split"))
     test, rest = _cut(df, seed, "split", test_side, test_quotas, label_col, id_cols)
     side, quotas = _plan_cut(class_counts(rest, label_col), validation_share, label_col)
     validation, train = _cut(rest, seed, "split_validation", side, quotas, label_col, id_cols)
@@ -123,10 +143,13 @@ def stratified_split(df: DataFrame, seed: int = DEFAULT_SEED, test_share: str =
 def _cut(df: DataFrame, seed: int, salt: str, side: int, quotas: DataFrame | None, label_col: str,
          id_cols: tuple[str, ...]) -> tuple[DataFrame, DataFrame]:
     """``side`` random rows, by class where there are quotas, and the rest."""
-    ranked = _ranked(df, seed, salt, label_col, id_cols, quotas is not None)
-    ranked = ranked.withColumn("quota", F.lit(side)) if quotas is None else ranked.join(quotas, label_col)
-    inside = F.col("_rank") < F.col("quota")
-    return ranked.filter(inside).select(*df.columns), ranked.filter(~inside).select(*df.columns)
+    keyed, group = _keyed(df, seed, salt, id_cols), label_col
+    if quotas is None:
+        keyed, group = keyed.withColumn("_all", F.lit(0)), "_all"
+        quotas = df.sparkSession.createDataFrame([(0, side)], "_all INT, quota BIGINT")
+    joined = keyed.join(cut_rows(keyed, quotas, ["quota"], group, id_cols), group)
+    inside = _before("quota", id_cols)
+    return joined.filter(inside).select(*df.columns), joined.filter(~inside).select(*df.columns)
 
 
 SPLIT_NAMES = ("train", "validation", "test")

@@ -150,12 +150,12 @@ def evasion_objective(spark: SparkSession, data_dir: str, stealth: float = START
     if rows == 0:
         return spark.createDataFrame([(0, None, None, None, None)], schema)
     centroid_term = CENTROID_WEIGHT * sum(r["attack_spread"] for r in stats) / (rows * len(cols))
-    benign_term = BENIGN_WEIGHT * sum((r["attack_sum"] / rows - (r["benign"] or 0.0)) ** 2 for r in stats) / len(cols)
+    without_benign = any(r["benign"] is None for r in stats)
+    benign_term = None if without_benign else BENIGN_WEIGHT * sum(
+        (r["attack_sum"] / rows - r["benign"]) ** 2 for r in stats) / len(cols)
     stealth_term = stealth * float(p["p"])
-    total = centroid_term + benign_term + stealth_term
-    return spark.createDataFrame([(rows, centroid_term, benign_term, stealth_term, total)],
-                                 "rows BIGINT, centroid_term DOUBLE, benign_term DOUBLE, "
-                                 "stealth_term DOUBLE, total DOUBLE")
+    total = None if without_benign else centroid_term + benign_term + stealth_term
+    return spark.createDataFrame([(rows, centroid_term, benign_term, stealth_term, total)], schema)
 
 
 def next_stealth(stealth: float, detection_rate: float) -> float:

@@ -10,8 +10,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flowsentry.schema import column_name
+from flowsentry.session import materialize
+from flowsentry.sources.params import collect_bounded
 from flowsentry.sources.tables import read_table
 
+MAX_LAYOUTS = 10_000  # different header lines
 FLOW_EXPORT_TABLES = ("flow_records", "flows_legacy")
 
 
@@ -44,11 +47,23 @@ def normalize_headers(names: list[str]) -> list[str]:
     return out
 
 
+def number_lines(lines: DataFrame) -> DataFrame:
+    """Add ``line_no``, from 1 in every file, to text lines read with their file and block offset.
+
+    A task reads a block's lines one after the other, so a row's running id tells its place in the
+    block. The blocks' line counts, summed up, give the number that each block starts with. Only
+    one row for each block is shuffled, and one large file is numbered by many tasks."""
+    blocks = lines.groupBy("source_file", "_block").agg(F.min("_seq").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    before = F.sum("_n").over(Window.partitionBy("source_file").orderBy("_block")) - F.col("_n")
+    starts = materialize(blocks.select("source_file", "_block", "_first", before.alias("_before")))
+    place = F.col("_before") + F.col("_seq") - F.col("_first") + 1
+    return lines.join(starts, ["source_file", "_block"]).withColumn("line_no", place.cast("bigint")).drop("_first", "_before")
+
+
 def read_csv_exports(spark: SparkSession, root: str, label: str = "Label") -> DataFrame:
     """Every ``.csv`` file (any case) under ``root`` as raw text cells.
 
-    Lines are read as text with their file path and block offset, so each
-    row keeps ``source_file`` and its exact ``line_no`` (the header is line
+    Each row keeps ``source_file`` and its exact ``line_no`` (the header is line
     1); cells are split at commas (flow exports carry no quoted fields).
     Each file is bound by its own header, stripped and with repeated names
     suffixed, so files whose columns come in different orders line up by
@@ -59,23 +74,21 @@ def read_csv_exports(spark: SparkSession, root: str, label: str = "Label") -> Da
              .text(root)
              .select(F.col("_metadata.file_path").alias("source_file"),
                      F.col("_metadata.file_block_start").alias("_block"),
-                     F.monotonically_increasing_id().alias("_seq"), F.col("value").alias("_line")))
-    order = Window.partitionBy("source_file").orderBy("_block", "_seq")
-    numbered = lines.withColumn("line_no", F.row_number().over(order))
-    headers = numbered.filter(F.col("line_no") == 1).select("source_file", "_line").collect()
-    if not headers:
+                     F.monotonically_increasing_id().alias("_seq"), F.regexp_replace("value", "\r$", "").alias("_line")))
+    numbered = number_lines(lines)
+    headers = materialize(numbered.filter(F.col("line_no") == 1).select("source_file", F.col("_line").alias("_header")))
+    layouts = {r["_header"]: normalize_headers(r["_header"].split(","))
+               for r in collect_bounded(headers.select("_header").distinct(), MAX_LAYOUTS)}
+    if not layouts:
         raise FileNotFoundError(f"no CSV files under {root}")
-    groups: dict[tuple[str, ...], list[str]] = {}
-    for r in headers:
-        names = normalize_headers(r["_line"].rstrip("\r").split(","))
+    for header, names in layouts.items():
         if label not in names:
-            raise ValueError(f"{r['source_file']} has no {label} column")
-        groups.setdefault(tuple(names), []).append(r["source_file"])
-    frames = []
-    for names, files in groups.items():
-        body = numbered.filter((F.col("line_no") > 1) & F.col("source_file").isin(files))
-        cells = F.split(F.regexp_replace("_line", "\r$", ""), ",", -1)
-        targets = ["label" if n == label else column_name(n) for n in names]
-        frames.append(body.select("source_file", F.col("line_no").cast("bigint").alias("line_no"),
-                                  *[F.get(cells, i).alias(t) for i, t in enumerate(targets)]))
-    return merge_by_name(frames)
+            raise ValueError(f"a file with the header {header!r} has no {label} column")
+    stored = {header: ["label" if n == label else column_name(n) for n in names] for header, names in layouts.items()}
+    columns = list(dict.fromkeys(name for names in stored.values() for name in names))
+    places = spark.createDataFrame([(header, [names.index(c) if c in names else None for c in columns]) for header, names in stored.items()],
+                                   "_header STRING, _places ARRAY<INT>")
+    bound = numbered.filter(F.col("line_no") > 1).join(materialize(headers.join(places, "_header").drop("_header")), "source_file")
+    cells = F.split("_line", ",", -1)
+    return bound.select("source_file", "line_no", "_places", cells.alias("_cells")).select(
+        "source_file", "line_no", *[F.get("_cells", F.get("_places", F.lit(i))).alias(c) for i, c in enumerate(columns)])

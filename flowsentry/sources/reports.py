@@ -9,6 +9,9 @@ and skipped.
 
 from __future__ import annotations
 
+import json
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -34,28 +37,38 @@ def newest_versions(reports: DataFrame) -> DataFrame:
     return reports.groupBy("path").agg(newest).select("path", "v.modified_at", "v.content")
 
 
-def _nan_as_null(text: Column) -> Column:
-    pattern = r"([:\[,]\s*)NaN(\s*[,}\]])"
-    once = F.regexp_replace(text, pattern, "$1null$2")
-    return F.regexp_replace(once, pattern, "$1null$2")
+def _reject_infinity(name: str) -> None:
+    if name != "NaN":
+        raise ValueError(f"{name} is no JSON value")
+
+
+def parse_metrics(content: str | None) -> dict | None:
+    """Stage, split and metrics of a report that is one JSON object, else None. A bare NaN is a null."""
+    try:
+        doc = json.loads(content or "", parse_constant=_reject_infinity, parse_int=float)
+    except (ValueError, RecursionError):
+        return None
+    if not isinstance(doc, dict):
+        return None
+    texts = {name: doc[name] if isinstance(doc.get(name), str) else None for name in ("stage", "split")}
+    return texts | {name: doc[name] if isinstance(doc.get(name), float) else None for name in METRIC_NAMES}
 
 
 def metric_versions(reports: DataFrame) -> DataFrame:
     """Every readable '*_metrics.json' version: run, file_name, modified_at,
-    stage, split and the seven metrics (null where absent or NaN)."""
-    files = reports.filter(F.col("path").endswith("_metrics.json"))
-    doc = F.try_parse_json(_nan_as_null(F.col("content")))
-    parsed = files.select("path", "modified_at", doc.alias("doc"))
-    readable = parsed.filter(F.col("doc").isNotNull() & F.schema_of_variant("doc").startswith("OBJECT"))
+    stage, split and the seven metrics (null where absent, NaN or no number)."""
+    kind = "struct<stage:string,split:string," + ",".join(f"{m}:double" for m in METRIC_NAMES) + ">"
 
-    def metric(name: str) -> Column:
-        return finite_or_null(F.try_variant_get("doc", f"$.{name}", "double")).alias(name)
+    @F.arrow_udf(kind)
+    def parsed(contents: pa.Array) -> pa.Array:
+        fields = [("stage", pa.string()), ("split", pa.string()), *((m, pa.float64()) for m in METRIC_NAMES)]
+        return pa.array([parse_metrics(content) for content in contents.to_pylist()], pa.struct(fields))
 
+    files = reports.filter(F.col("path").endswith("_metrics.json"))
+    readable = files.select("path", "modified_at", parsed("content").alias("doc")).filter(F.col("doc").isNotNull())
     return readable.select(
         run_name(F.col("path")).alias("run"), file_name(F.col("path")).alias("file_name"), "modified_at",
-        F.try_variant_get("doc", "$.stage", "string").alias("stage"),
-        F.try_variant_get("doc", "$.split", "string").alias("split"),
-        *[metric(m) for m in METRIC_NAMES])
+        "doc.stage", "doc.split", *[finite_or_null(F.col(f"doc.{m}")).alias(m) for m in METRIC_NAMES])
 
 
 def csv_report_lines(files: DataFrame, columns: tuple[str, ...]) -> DataFrame:

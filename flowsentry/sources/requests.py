@@ -62,10 +62,17 @@ def _as_text(value) -> str | None:
         return str(value)
     if isinstance(value, str):
         return _encodable(value)
-    if isinstance(value, bool):
-        return "true" if value else "false"
+    return _as_json(value)
+
+
+def _as_json(value) -> str:
+    """A value as JSON text, its numbers as they were written."""
+    if isinstance(value, _Number):
+        return str(value)
     if isinstance(value, _Object):
-        return json.dumps(dict(value))
+        return "{" + ", ".join(f"{json.dumps(k)}: {_as_json(v)}" for k, v in value) + "}"
+    if isinstance(value, list):
+        return "[" + ", ".join(map(_as_json, value)) + "]"
     return json.dumps(value)
 
 

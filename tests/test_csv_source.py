@@ -21,3 +21,18 @@ def test_files_bind_by_name_with_exact_line_numbers(spark, tmp_path):
                  for r in rows)
     assert got == [("a.csv", 2, "80", "5", "BENIGN"), ("a.csv", 3, "22", "7", "DDoS"),
                    ("b.CSV", 2, "443", "9", "PortScan")]
+
+
+def test_a_large_file_is_numbered_by_several_tasks(spark, tmp_path):
+    rows = [(f"{i}", "x" * (i % 40)) for i in range(2, 5002)]
+    (tmp_path / "large.csv").write_text("Flow Duration,Label\n" + "".join(f"{n},{text}\n" for n, text in rows))
+    (tmp_path / "small.csv").write_text("Label,Flow Duration\nBENIGN,2\n")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20k")
+    try:
+        found = read_csv_exports(spark, str(tmp_path))
+        assert found.rdd.getNumPartitions() > 3
+        assert all(r["flow_duration"] == str(r["line_no"]) for r in found.collect())
+        assert sorted(r["line_no"] for r in found.collect() if r["source_file"].endswith("large.csv")) == list(range(2, 5002))
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)

@@ -64,3 +64,11 @@ def test_history_lines_number_epochs_and_read_nan_as_null(spark):
     assert got == [(1, "0.45"), (2, "nan")]
     parsed = lines.select(rp.cell_number(lines["tabular_validation_loss"]).alias("v")).collect()
     assert sorted(r["v"] for r in parsed if r["v"] is not None) == [0.45]
+
+
+def test_a_report_is_exactly_one_json_object():
+    assert rp.parse_metrics('{"f1": 0.5, "f1": 1, "roc_auc": NaN, "stage": "robust"} ') == {
+        "stage": "robust", "split": None, "accuracy": None, "precision": None, "recall": None, "f1": 1.0,
+        "roc_auc": None, "false_positive_rate": None, "false_negative_rate": None}
+    for unreadable in ('{"f1": 1} tail', '[{"f1": 1}]', '{"f1": Infinity}', '{"f1": 1', "", None, "NaN"):
+        assert rp.parse_metrics(unreadable) is None

@@ -20,6 +20,11 @@ def test_json_shapes():
     assert rq.parse_json_body('{"a": NaN}')[0] == "invalid_json"
 
 
+def test_nested_json_values_keep_their_numbers():
+    _, ((keys, values),) = rq.parse_json_body('{"a": [1.50, {"b": [2e3, "x", null, true]}], "c": {"d": 0.10}}')
+    assert dict(zip(keys, values)) == {"a": '[1.50, {"b": [2e3, "x", null, true]}]', "c": '{"d": 0.10}'}
+
+
 def test_json_values_as_written_and_first_trimmed_key_wins():
     status, records = rq.parse_json_body('{" Flow Duration": 1.50, "Flow Duration": 7, "x": "n/a", "y": null, "z": 1e3}')
     assert status == "ok"

@@ -7,6 +7,7 @@ from fractions import Fraction
 
 import pytest
 
+from flowsentry.functions.hashing import key, row_identity
 from flowsentry.operators import sampling
 
 
@@ -73,3 +74,17 @@ def test_sample_n_is_bounded_and_repeatable(spark):
 def test_unknown_strategy_is_an_error(spark):
     with pytest.raises(ValueError):
         sampling.undersample(ids_frame(spark, {"a": 2, "b": 3}), strategy="smote-ish")
+
+
+def test_cuts_are_those_of_a_full_sort_and_move_no_rows(spark):
+    df = ids_frame(spark, {"BENIGN": 700, "DDoS": 90, "Rare": 10})
+    keyed = df.withColumn("_key", key(3, "cut", row_identity("source_file", "line_no")))
+    caps = spark.createDataFrame([("BENIGN", 0, 333), ("DDoS", 18, 89), ("Rare", 2, 10)], "label STRING, a BIGINT, b BIGINT")
+    cuts = {r["label"]: r for r in sampling.cut_rows(keyed, caps, ["a", "b"], "label", ("source_file", "line_no")).collect()}
+    for label, *places in caps.collect():
+        order = sorted((r["_key"], r["source_file"], r["line_no"]) for r in keyed.collect() if r["label"] == label)
+        for name, place in zip("ab", places):
+            found = cuts[label][name]
+            assert (found and tuple(found)) == (order[place] if place < len(order) else None)
+    plan = sampling.stratified_split(df)._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
