@@ -16,6 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -60,7 +61,7 @@ def tokenize(docs: DataFrame, tokenizer_path: str, end_id: int, id_column: str =
 
 
 def cut(tokens: DataFrame, length: int) -> DataFrame:
-    """Second pass: the sequence records (sequence_id, offset, size, ids, pieces).
+    """Second pass: the sequence records (sequence_id, offset, size, ids, pieces), written once.
 
     A record of full ``size`` is a whole sequence; smaller ones are boundary records.
     ``pieces`` lists the parts of documents in the record."""
@@ -100,18 +101,18 @@ def cut(tokens: DataFrame, length: int) -> DataFrame:
     piece = T.StructType([T.StructField("doc_id", tokens.schema["doc_id"].dataType),
                           *(T.StructField(name, T.LongType()) for name in PIECE_NUMBERS)])
     fields = [*(T.StructField(name, T.LongType()) for name in ("sequence_id", "offset", "size")),
-              T.StructField("ids", T.ArrayType(T.IntegerType())), T.StructField("pieces", T.ArrayType(piece))]
-    return tokens.select("doc_id", "part", "part_start", "n", "ids").mapInArrow(windows, T.StructType(fields))
+              T.StructField("ids", T.BinaryType()), T.StructField("pieces", T.ArrayType(piece))]
+    return written(tokens.select("doc_id", "part", "part_start", "n", "ids").mapInArrow(windows, T.StructType(fields)), "sequences")
 
 
 def _record_schema(id_type: pa.DataType) -> pa.Schema:
     piece = pa.struct([("doc_id", id_type), *((name, pa.int64()) for name in PIECE_NUMBERS)])
     return pa.schema([("sequence_id", pa.int64()), ("offset", pa.int64()), ("size", pa.int64()),
-                      ("ids", pa.list_(pa.int32())), ("pieces", pa.list_(piece))])
+                      ("ids", pa.binary()), ("pieces", pa.list_(piece))])
 
 
 def _joined(record: dict) -> dict:
-    return record | {"ids": np.frombuffer(b"".join(record["ids"]), "<u4").astype(np.int32)}
+    return record | {"ids": b"".join(record["ids"])}
 
 
 def pieces(sequences: DataFrame) -> DataFrame:
@@ -120,13 +121,10 @@ def pieces(sequences: DataFrame) -> DataFrame:
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, found = batch.column("ids"), batch.column("pieces")
-            data = memoryview(ids.flatten().to_numpy(zero_copy_only=False).astype("<i4").tobytes())
-            begins = np.cumsum(ids.value_lengths().to_numpy()) - ids.value_lengths().to_numpy()
+            ids, found = [memoryview(row) for row in batch.column("ids").to_pylist()], batch.column("pieces")
             owners, parts = found.value_parent_indices().to_numpy(), found.flatten()
-            offsets, lengths = parts.field("offset").to_numpy(), parts.field("length").to_numpy()
-            starts = (begins[owners] + offsets) * 4
-            checks = [zlib.crc32(data[a:b]) for a, b in zip(starts.tolist(), (starts + lengths * 4).tolist())]
+            starts, lengths = (parts.field(name).to_numpy() * 4 for name in ("offset", "length"))
+            checks = [zlib.crc32(ids[i][a:a + n]) for i, a, n in zip(owners.tolist(), starts.tolist(), lengths.tolist())]
             yield pa.RecordBatch.from_arrays([*parts.flatten(), pa.array(checks, pa.int64()), batch.column("sequence_id").take(pa.array(owners))],
                                              ["doc_id", *PIECE_NUMBERS, "ids_crc32", "sequence_id"])
 
@@ -137,8 +135,22 @@ def pieces(sequences: DataFrame) -> DataFrame:
 
 def sequences(records: DataFrame, length: int) -> DataFrame:
     """Whole sequences (sequence_id, ids, pieces): complete records as they are,
-    boundary records joined in order of offset."""
+    boundary records joined in order of offset. ``ids`` are little-endian 32-bit integers."""
     parts = F.array_sort(F.collect_list(F.struct("offset", "ids", "pieces")))
     joined = (records.where(F.col("size") < length).groupBy("sequence_id").agg(parts.alias("parts"))
-              .select("sequence_id", F.flatten("parts.ids").alias("ids"), F.flatten("parts.pieces").alias("pieces")))
+              .select("sequence_id", F.aggregate("parts.ids", F.lit(b""), lambda a, b: F.concat(a, b)).alias("ids"), F.flatten("parts.pieces").alias("pieces")))
     return records.where(F.col("size") == length).select("sequence_id", "ids", "pieces").unionByName(joined)
+
+
+def with_id_arrays(sequences: DataFrame) -> DataFrame:
+    """The sequences with their ids as arrays of integers."""
+
+    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = batch.column(1)
+            ends = np.concatenate([[0], np.cumsum(pc.binary_length(ids).to_numpy() // 4)]).astype(np.int32)
+            values = np.frombuffer(b"".join(ids.to_pylist()), "<i4")
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.ListArray.from_arrays(ends, values), batch.column(2)], batch.schema.names)
+
+    schema = T.StructType([f if f.name != "ids" else T.StructField("ids", T.ArrayType(T.IntegerType())) for f in sequences.schema])
+    return sequences.select("sequence_id", "ids", "pieces").mapInArrow(unpack, schema)

@@ -43,7 +43,7 @@ def test_packing_gives_every_token_once(odd, empty):
     path, length = tokenizer_file("word_bpe_49k.json"), 64
     packed = packing.sequences(packing.cut(packing.tokenize(odd, path, end_id=2), length), length)
     stream, ids_of = {}, Tokenizer.from_file(path)
-    found = {r.sequence_id: r for r in packed.collect()}
+    found = {r.sequence_id: r for r in packing.with_id_arrays(packed).collect()}
     assert sorted(found) == list(range(len(found)))
     assert all(len(found[i].ids) == length for i in range(len(found) - 1))
     for row in found.values():
