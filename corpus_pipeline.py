@@ -46,7 +46,7 @@ def remove_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Training sequences: their ids, and the parts of documents in them."""
     tokens = packing.tokenize(docs, tokenizer_file("word_bpe_49k.json"), end_id=2)
-    packed = packing.sequences(packing.cut(tokens, SEQUENCE_TOKENS), SEQUENCE_TOKENS)
+    packed = packing.with_id_arrays(packing.sequences(packing.cut(tokens, SEQUENCE_TOKENS), SEQUENCE_TOKENS))
     return packed.select("sequence_id", F.col("pieces.doc_id").alias("doc_ids"), "ids", "pieces")
 
 
