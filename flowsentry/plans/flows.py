@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowsentry.operators import clean as cl
-from flowsentry.operators import detect, features, metrics, profile, ranking, sampling
+from flowsentry.operators import column_types, detect, features, metrics, profile, ranking, sampling
 from flowsentry.operators import windows as win
 from flowsentry.schema import DEFAULT_SEED, FLOW_COLUMNS, ID_COLUMNS, LABEL, WINDOW_LENGTH
 from flowsentry.sources.flows import read_flow_exports
@@ -91,6 +91,16 @@ def dataset_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.dataset_overview(read_table(spark, data_dir, "flow_records"))
 
 
+def infer_column_types(spark: SparkSession, data_dir: str, max_text_share: float = 0.05) -> DataFrame:
+    """Narrowest type of every column of the raw flow exports; up to 5% unreadable cells leave a column numeric.
+
+    Fails when no column is numeric."""
+    types = materialize(column_types.column_types(read_flow_exports(spark, data_dir), max_text_share))
+    if types.filter(F.col("type").isin(*column_types.NUMERIC_TYPES)).isEmpty():
+        raise ValueError("no numeric column")
+    return types
+
+
 def null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.null_counts(read_table(spark, data_dir, "flow_records"))
 

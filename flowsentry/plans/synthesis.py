@@ -16,8 +16,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowsentry.functions.hashing import key, row_identity
-from flowsentry.functions.numeric import sigmoid
-from flowsentry.operators import detect, features, metrics, ranking, sampling, synth
+from flowsentry.functions.numeric import sigmoid, softplus
+from flowsentry.operators import correlated, detect, features, metrics, ranking, sampling, synth
+from flowsentry.operators.train import LogisticDetector, fit_logistic
 from flowsentry.plans.flows import STAGES, clean_table, scaled_clean
 from flowsentry.schema import BENIGN, DEFAULT_SEED, ID_COLUMNS, LABEL, WINDOW_LENGTH
 from flowsentry.session import materialize, run_folder
@@ -68,6 +69,18 @@ def generate_attack_rows(spark: SparkSession, data_dir: str, n: int | None = Non
                         F.array(*[F.col(c).cast("float") for c in scaler.columns]).alias("features"))
 
 
+def generate_correlated_attacks(spark: SparkSession, data_dir: str, n: int | None = None,
+                                seed: int = DEFAULT_SEED) -> DataFrame:
+    """Synthetic attack rows whose features correlate as those of their class.
+
+    max(4, floor(0.75 x clean attack flows)) rows unless n is given."""
+    attacks, scaler = _attack_flows(spark, data_dir, reuse=True)
+    fitted = correlated.fit_correlated(attacks, scaler.columns)
+    count = n if n is not None else max(4, math.floor(SYNTHETIC_MULTIPLIER * attacks.count()))
+    labels = synth.sample_labels(sampling.class_counts(attacks), count, seed, salt="correlated:labels")
+    return correlated.generate_correlated(labels, fitted, seed).withColumnRenamed("draw_id", "row_id")
+
+
 def attack_window_count(scaled: DataFrame, length: int = WINDOW_LENGTH) -> int:
     """Windows of length L within files whose last row is an attack."""
     positioned = ranking.file_positions(scaled.select("source_file", "line_no", "label_binary"))
@@ -164,44 +177,64 @@ def next_stealth(stealth: float, detection_rate: float) -> float:
     return round(max(STEALTH_MIN, stealth - STEALTH_DOWN), 6)
 
 
+def fit_critic(real: DataFrame, batch: DataFrame, scaler: Scaler, epochs: int = 18) -> LogisticDetector:
+    """A detector of real attacks (flag 1) among generated ones (flag 0), both kinds weighing the same.
+
+    ``real`` holds the attacks' features as an array ``x``."""
+    made = batch.select(F.array(*[F.col(c).cast("double") for c in scaler.columns]).alias("x"))
+    both = materialize(real.select("x", F.lit(1).alias("label_binary")).unionByName(
+        made.withColumn("label_binary", F.lit(0))).withColumn("split", F.lit("train")))
+    sizes = {r["label_binary"]: r["count"] for r in both.groupBy("label_binary").count().collect()}
+    return fit_logistic(both, list(scaler.features), sizes[0] / max(sizes.get(1, 0), 1), epochs)[0]
+
+
 def feedback_step(batch: DataFrame, fitted: synth.Synthesizer, scaler: Scaler, detector: LinearDetector,
-                  benign: list[float], stealth: float, learning_rate: float = 1.0) -> tuple[dict, synth.Synthesizer]:
+                  benign: list[float], stealth: float, learning_rate: float = 1.0,
+                  critic: LogisticDetector | None = None) -> tuple[dict, synth.Synthesizer]:
     """Score one generated batch with the frozen detector, measure the
-    objective, and move the offsets one gradient step to lower it."""
+    objective, and move the offsets one gradient step to lower it.
+
+    With a critic, the objective also holds the mean of -ln(chance that it takes a row for real)."""
     cols = scaler.columns
     k = len(cols)
     gaps = F.zip_with(F.array(*cols), "mean", lambda x, m: (x - m) * (x - m))
+    real = critic.logit(F.array(*cols)) if critic else F.lit(None).cast("double")
     scored = batch.join(fitted.parameters.select(LABEL, "mean"), LABEL).select(
-        LABEL, *cols, sigmoid(detect.row_logit(detector)).alias("p"),
+        LABEL, *cols, sigmoid(detect.row_logit(detector)).alias("p"), softplus(-real).alias("surprise"), sigmoid(-real).alias("doubt"),
         F.aggregate(gaps, F.lit(0.0), lambda a, b: a + b).alias("gap"))
     per_class = materialize(scored.groupBy(LABEL).agg(
         F.count(F.lit(1)).alias("n"), F.sum("p").alias("p"), F.sum(F.col("p") * (1 - F.col("p"))).alias("slope"),
         F.count_if(F.col("p") >= 0.5).alias("flagged"), F.sum("gap").alias("gap"),
+        F.coalesce(F.sum("surprise"), F.lit(0.0)).alias("surprise"), F.coalesce(F.sum("doubt"), F.lit(0.0)).alias("doubt"),
         F.array(*[F.sum(c) for c in cols]).alias("x")))
-    total = per_class.agg(*[F.sum(c).alias(c) for c in ("n", "p", "flagged", "gap")],
+    total = per_class.agg(*[F.sum(c).alias(c) for c in ("n", "p", "flagged", "gap", "surprise")],
                           F.array(*[F.sum(F.get("x", F.lit(j))) for j in range(k)]).alias("x")).head()
     n = total["n"]
     if not n:
         raise ValueError("empty generated batch")
     drift = [x / n - b for x, b in zip(total["x"], benign)]
     objective = (CENTROID_WEIGHT * total["gap"] / (n * k) + BENIGN_WEIGHT * sum(d * d for d in drift) / k
-                 + stealth * total["p"] / n)
+                 + stealth * total["p"] / n + total["surprise"] / n)
     pull = F.array(*[F.lit(BENIGN_WEIGHT * 2 * d / k) for d in drift])
     weights = F.array(*[F.lit(detector.weights.get(f, 0.0)) for f in scaler.features])
+    realistic = F.array(*[F.lit(w) for w in (critic.weights if critic else [0.0] * k)])
 
     def step(offset: Column, j: Column) -> Column:
         gradient = (CENTROID_WEIGHT * 2 / k * (F.get("x", j) - F.col("n") * F.get("mean", j))
-                    + F.get(pull, j) * F.col("n") + stealth * F.col("slope") * F.get(weights, j)) / n
+                    + F.get(pull, j) * F.col("n") + stealth * F.col("slope") * F.get(weights, j)
+                    - F.col("doubt") * F.get(realistic, j)) / n
         return offset - F.coalesce(learning_rate * gradient, F.lit(0.0))  # a class without rows stays
 
     moved = fitted.parameters.join(per_class, LABEL, "left").select(
         LABEL, "mean", "std", F.transform("offset", step).alias("offset"))
-    return ({"detection_rate": total["flagged"] / n, "generator_loss": objective},
+    return ({"detection_rate": total["flagged"] / n, "generator_loss": objective, "realism_loss": total["surprise"] / n},
             synth.Synthesizer(fitted.features, materialize(moved)))
 
 
 def feedback_rounds(spark: SparkSession, data_dir: str, rounds: int = 2, seed: int = DEFAULT_SEED,
-                    out_dir: str | None = None) -> DataFrame:
+                    out_dir: str | None = None, realistic: bool = False) -> DataFrame:
+    """Tune the synthesizer against the saved baseline detector; with ``realistic`` also against
+    a critic that is fitted anew in every round to tell generated attacks from real ones."""
     scaled, scaler = scaled_clean(spark, data_dir, reuse=True)
     fitted = synth.fit_synthesizer(scaled.filter(F.col(LABEL) != BENIGN), scaler)
     split = sampling.stratified_split(scaled.select("source_file", "line_no", LABEL, "label_binary"), seed)
@@ -214,14 +247,21 @@ def feedback_rounds(spark: SparkSession, data_dir: str, rounds: int = 2, seed: i
         *[F.avg(c).alias(c) for c in scaler.columns]), 1)[0]
     benign = [float(benign_row[c] or 0.0) for c in scaler.columns]
     detector = load_detectors(spark, data_dir)[("baseline", "tabular")]
+    real = materialize(scaled.filter(F.col(LABEL) != BENIGN).select(F.array(*scaler.columns).alias("x"))) if realistic else None
     return tune_synthesizer(spark, fitted, scaler, detector, shares, n, benign, rounds, seed,
-                            out_dir or run_folder(spark, "feedback"))[0]
+                            out_dir or run_folder(spark, "feedback"), real)[0]
+
+
+def realistic_feedback(spark: SparkSession, data_dir: str, rounds: int = 4, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Feedback rounds in which attacks must also pass for real ones; adds each round's ``realism_loss``."""
+    return feedback_rounds(spark, data_dir, rounds, seed, realistic=True)
 
 
 def tune_synthesizer(spark: SparkSession, fitted: synth.Synthesizer, scaler: Scaler, detector: LinearDetector,
                      shares: DataFrame, n: int, benign: list[float], rounds: int, seed: int,
-                     target: str) -> tuple[DataFrame, synth.Synthesizer]:
-    """Tune the synthesizer against a frozen row detector, ``n`` attacks a round.
+                     target: str, real: DataFrame | None = None) -> tuple[DataFrame, synth.Synthesizer]:
+    """Tune the synthesizer against a frozen row detector, ``n`` attacks a round, and against
+    a critic when the ``real`` attacks are given.
 
     Returns one row per round and the tuned synthesizer; every round's batch and
     the tuned synthesizer are written under ``target``."""
@@ -232,12 +272,14 @@ def tune_synthesizer(spark: SparkSession, fitted: synth.Synthesizer, scaler: Sca
         batch.withColumn("round_id", F.lit(round_id)).write.parquet(
             os.path.join(target, "batches", f"round_id={round_id}"))
         batch = spark.read.parquet(os.path.join(target, "batches", f"round_id={round_id}"))
-        result, fitted = feedback_step(batch, fitted, scaler, detector, benign, stealth)
+        critic = fit_critic(real, batch, scaler) if real is not None else None
+        result, fitted = feedback_step(batch, fitted, scaler, detector, benign, stealth, critic=critic)
         stealth = next_stealth(stealth, result["detection_rate"])
-        history.append((round_id, result["detection_rate"], stealth, result["generator_loss"]))
+        history.append((round_id, result["detection_rate"], stealth, result["generator_loss"], result["realism_loss"]))
     fitted.to_frame().write.parquet(os.path.join(target, "synthesizer"))
-    return spark.createDataFrame(history, "round_id INT, detection_rate DOUBLE, stealth_weight DOUBLE, "
-                                          "generator_loss DOUBLE"), fitted
+    found = spark.createDataFrame(history, "round_id INT, detection_rate DOUBLE, stealth_weight DOUBLE, "
+                                           "generator_loss DOUBLE, realism_loss DOUBLE")
+    return (found if real is not None else found.drop("realism_loss")), fitted
 
 
 # ---- evaluation grid ----------------------------------------------------------
