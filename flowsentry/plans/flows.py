@@ -273,8 +273,10 @@ def score_windows(spark: SparkSession, data_dir: str, stage: str = "robust",
 
 
 def sliding_windows(spark: SparkSession, data_dir: str, length: int = WINDOW_LENGTH,
-                    out_dir: str | None = None) -> DataFrame:
-    """Every window of ``length`` scaled flows within an export file, written as a table."""
+                    out_dir: str | None = None, stride: int = 1) -> DataFrame:
+    """Windows of ``length`` scaled flows within an export file, written as a table.
+
+    A window starts at every ``stride``-th flow of its file, the first included."""
     clean = clean_table(spark, data_dir)
     dictionary = features.label_dictionary(clean)
     scaler = load_scaler(spark, data_dir)
@@ -284,7 +286,7 @@ def sliding_windows(spark: SparkSession, data_dir: str, length: int = WINDOW_LEN
     blocks = win.blocked(positioned, "source_file", "position", length)
     w = win.frame("source_file", "position", length)
     framed = blocks.withColumn("steps", win.steps_column(list(scaler.columns), w))
-    ends = win.complete_windows(framed, "position", length)
+    ends = win.complete_windows(framed, "position", length).where((F.col("position") - (length - 1)) % stride == 0)
     return materialize(ends.select(
         "source_file", F.col("position").alias("window_end_row"), F.col("line_no").alias("window_end_line"),
         "label_multiclass", "label_binary", "steps"), out_dir)
