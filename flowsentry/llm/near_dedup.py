@@ -140,7 +140,8 @@ def near_duplicates(docs: DataFrame, words_each: int = 5, percent: int = 80, id_
     classes = written(classes, "classes")
     keys = classes.select("id", F.explode(_keys(F.col("signature"))).alias("key"))
     shared = keys.groupBy("key").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
-    loose = components(keys.join(shared, "key").select(F.col("id").alias("a"), F.col("first").alias("b")))
+    # Each signature has many keys, which size estimates do not see: without the hint they may all be broadcast.
+    loose = components(keys.join(shared.hint("merge"), "key").select(F.col("id").alias("a"), F.col("first").alias("b")))
     links = _confirmed(texts, classes, written(loose, "groups"), words_each, percent)
     same_id = rows.where("n_shingles > 0 and id is not null").join(classes.select("digest", F.col("id").alias("b")), "digest")
     found = components(links.unionByName(same_id.select(F.col("id").alias("a"), "b")))
@@ -151,7 +152,7 @@ def near_duplicates(docs: DataFrame, words_each: int = 5, percent: int = 80, id_
 
 def _confirmed(texts: DataFrame, classes: DataFrame, loose: DataFrame, words_each: int, percent: int) -> DataFrame:
     """Links (a, b) that join all classes whose full sets are similar enough."""
-    members = loose.join(classes.select("id", "digest", "n_shingles"), "id")
+    members = loose.join(classes.select("id", "digest", "n_shingles").hint("merge"), "id")
     sizes = members.groupBy("component").agg(F.greatest(
         F.ceil(F.count("*") / BLOCK_TEXTS), F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES)).cast("int").alias("blocks"))
     dealt = members.join(sizes, "component").select(

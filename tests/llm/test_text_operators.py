@@ -132,6 +132,20 @@ def test_near_duplicates_equal_brute_force(spark, monkeypatch):
     assert [found[i].n_shingles for i in range(len(texts))] == [len(s) for s in sets]
 
 
+def test_keys_and_links_are_never_broadcast(spark, monkeypatch):
+    plans, write = [], near_dedup.written
+
+    def record(df, purpose):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return write(df, purpose)
+
+    monkeypatch.setattr(graph, "written", record)
+    docs = spark.createDataFrame([(i, f"one two three four five six {i // 2}") for i in range(8)], "doc_id bigint, text string")
+    assert near_dedup.near_duplicates(docs).where("kept").count() == 4
+    joins = [plan for plan in plans if "Join" in plan and "digest" not in plan]
+    assert plans[0] in joins and len(joins) >= 3 and not any("Broadcast" in plan for plan in joins)
+
+
 def test_near_duplicates_of_odd_rows(odd, empty):
     kept = near_dedup.drop_near_duplicates(odd)
     assert kept.columns == odd.columns
