@@ -18,7 +18,7 @@ from __future__ import annotations
 import json
 from collections.abc import Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -109,25 +109,34 @@ def parse_json_body(body: str | None) -> tuple[str, list[tuple[list[str], list[s
 
 JSON_PARSE_SCHEMA = ("request_id BIGINT, client_id STRING, status STRING, record_no INT, "
                      "keys ARRAY<STRING>, vals ARRAY<STRING>")
+JSON_PARSE_TYPES = pa.schema({"request_id": pa.int64(), "client_id": pa.string(), "status": pa.string(), "record_no": pa.int32(),
+                              "keys": pa.list_(pa.string()), "vals": pa.list_(pa.string())})
 
 
-def _parse_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+PARSED_CHARS = 1 << 20  # of bodies whose records are held at once
+
+
+def _parse_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Parsed records take many times the room of their text, so they are passed on in small batches."""
     for batch in batches:
-        ids, clients, statuses, nos, keys, vals = [], [], [], [], [], []
-        for rid, client, body in zip(batch["request_id"], batch["client_id"], batch["body"]):
+        rows, chars = [], 0
+        for rid, client, body in zip(*(column.to_pylist() for column in batch.columns)):
             status, records = parse_json_body(body)
-            if status != "ok":
-                records = [(None, None)]
-            for i, (k, v) in enumerate(records, start=1):
-                ids.append(rid)
-                clients.append(client)
-                statuses.append(status)
-                nos.append(i if status == "ok" else None)
-                keys.append(k)
-                vals.append(v)
-        yield pd.DataFrame({"request_id": pd.Series(ids, dtype="int64"), "client_id": clients,
-                            "status": statuses, "record_no": pd.Series(nos, dtype="Int32"),
-                            "keys": keys, "vals": vals})
+            if status == "ok":
+                rows += [(rid, client, status, no, keys, vals) for no, (keys, vals) in enumerate(records, start=1)]
+            else:
+                rows.append((rid, client, status, None, None, None))
+            chars += len(body or "")
+            if chars >= PARSED_CHARS:
+                yield _as_batch(rows)
+                rows, chars = [], 0
+        if rows:
+            yield _as_batch(rows)
+
+
+def _as_batch(rows: list[tuple]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(values, kind) for values, kind in zip(zip(*rows), JSON_PARSE_TYPES.types)],
+                                      schema=JSON_PARSE_TYPES)
 
 
 def parse_json_bodies(requests: DataFrame) -> DataFrame:
@@ -136,7 +145,7 @@ def parse_json_bodies(requests: DataFrame) -> DataFrame:
 
     status is 'ok' for each record of an accepted body, or the reject reason
     ('invalid_json', 'wrong_shape') on a single row with no record."""
-    parsed = requests.select("request_id", "client_id", "body").mapInPandas(_parse_batches, JSON_PARSE_SCHEMA)
+    parsed = requests.select("request_id", "client_id", "body").mapInArrow(_parse_batches, JSON_PARSE_SCHEMA)
     return parsed.select("request_id", "client_id", "status", "record_no",
                          F.when(F.col("status") == "ok", F.map_from_arrays("keys", "vals")).alias("fields"))
 

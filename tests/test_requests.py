@@ -5,6 +5,9 @@ Every request body here is made up for the test."""
 from __future__ import annotations
 
 import datetime as dt
+import json
+
+import pyarrow as pa
 
 from flowsentry.plans.requests import quarantine_frame, request_records
 from flowsentry.sources import requests as rq
@@ -74,3 +77,14 @@ def test_first_delivery_keeps_the_earliest_retry(spark):
                                      "content_type STRING, body STRING")
     got = rq.first_delivery(df).collect()
     assert len(got) == 1 and got[0]["received_at"].second == 1
+
+
+def test_parsed_records_are_held_in_small_batches():
+    body = json.dumps([{f"feature {i}": i for i in range(60)}] * 20)
+    bodies = [body] * 1000 + ["[]", None]
+    batch = pa.RecordBatch.from_pydict({"request_id": list(range(1002)), "client_id": ["c"] * 1002, "body": bodies})
+    found = list(rq._parse_batches(iter([batch])))
+    assert max(len(part) for part in found) <= 20 * (rq.PARSED_CHARS // len(body) + 1)
+    rows = [row for part in found for row in part.to_pylist()]
+    assert [(r["request_id"], r["record_no"]) for r in rows[:-2]] == [(i, k) for i in range(1000) for k in range(1, 21)]
+    assert [(r["request_id"], r["status"], r["keys"]) for r in rows[-2:]] == [(1000, "wrong_shape", None), (1001, "invalid_json", None)]
