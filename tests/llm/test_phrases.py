@@ -6,8 +6,11 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
+from flowsentry.llm import phrases
 from flowsentry.llm.phrases import top_phrases
 
 WORDS = [f"w{i}" for i in range(40)] + ["A", "a", "x\x0cy", "naïve", "漢字"]
@@ -61,3 +64,13 @@ def test_phrases_equal_a_plain_count(spark, top):
 def test_no_text_gives_no_phrases(spark):
     assert top_phrases(spark.createDataFrame([], SCHEMA)).count() == 0
     assert top_phrases(spark.createDataFrame([(None, None, None, None, None)], SCHEMA)).count() == 0
+
+
+def test_counts_come_in_small_batches(monkeypatch):
+    monkeypatch.setattr(phrases, "BATCH_PHRASES", 100)
+    words = pa.array([f"w{i}" for i in range(1000)])
+    part = phrases.Slice("en", words, np.tile(np.arange(1000, dtype="<i4"), 3))
+    found = list(part.counts(np.arange(2999), 2))
+    assert max(len(batch) for batch in found) == 100
+    counted = {row["phrase"]: row["f"] for batch in found for row in batch.to_pylist()}
+    assert counted == {f"w{i} w{(i + 1) % 1000}": 3 - (i == 999) for i in range(1000)}
