@@ -61,6 +61,24 @@ def test_equal_rows_are_dealt_to_blocks_too(spark):
     assert oversample.split_into_blocks(same, "label", 42, 300).groupBy("block").count().agg(F.max("count")).head()[0] <= 300
 
 
+def test_nearest_points_are_exact():
+    rng = np.random.default_rng(5)
+    values = np.concatenate([rng.normal(size=(300, 4)) * [1e8, 1, 100, 0], 1e8 + rng.normal(size=(200, 4)) * 1e-2, np.ones((60, 4))])
+    gaps = np.square(values[:, None] - values[None]).sum(axis=2)
+    np.fill_diagonal(gaps, np.inf)
+    found = oversample.nearest(values, np.arange(len(values)), 5)
+    assert all(len(set(row)) == 5 and i not in row for i, row in enumerate(found))
+    assert np.sort(np.take_along_axis(gaps, found, axis=1), axis=1) == pytest.approx(np.sort(gaps, axis=1)[:, :5])
+
+
+def test_many_cuts_take_few_passes(spark, monkeypatch):
+    written, write = [], oversample.materialize
+    monkeypatch.setattr(oversample, "materialize", lambda df: written.append(write(df)) or written[-1])
+    blocks = oversample.split_into_blocks(points(spark, {"a": 3000}), "label", 42, 60).groupBy("block").count().collect()
+    assert len(blocks) >= 50 and max(b["count"] for b in blocks) <= 60
+    assert len(written) <= 4
+
+
 def test_flag_groups_have_exact_sizes(spark):
     train = points(spark, {"0": 1000, "1": 200}).withColumn("label_binary", F.col("label").cast("tinyint")).drop("label")
     found = Counter((r["label_binary"], r["copy_no"] > 0) for r in balance.balance_by_flag(train).collect())
