@@ -101,6 +101,11 @@ def test_scalers_come_from_the_train_rows(spark, sf0001, tmp_path):
     assert windows.filter(F.size("steps") != 20).isEmpty()
 
 
+def test_resampling_writes_no_windows(spark, sf0001, monkeypatch):
+    monkeypatch.setattr(balance, "_write_windows", lambda *_: pytest.fail("only the prepared training set has windows"))
+    assert balance.hybrid_resample(spark, sf0001).filter("copy_no = 0").count() > 0
+
+
 def test_generated_attacks_can_be_told_apart(spark, sf001, odd_dir):
     found = synthesis.realism_score(spark, sf001).head()
     assert found["real_rows"] == found["generated_rows"] > 500 and 0 < found["realism"] < 0.68
