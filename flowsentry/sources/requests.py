@@ -120,7 +120,8 @@ def _parse_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     """Parsed records take many times the room of their text, so they are passed on in small batches."""
     for batch in batches:
         rows, chars = [], 0
-        for rid, client, body in zip(*(column.to_pylist() for column in batch.columns)):
+        for row in zip(*batch.columns):
+            rid, client, body = (value.as_py() for value in row)  # one body at a time
             status, records = parse_json_body(body)
             if status == "ok":
                 rows += [(rid, client, status, no, keys, vals) for no, (keys, vals) in enumerate(records, start=1)]

@@ -6,6 +6,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import tracemalloc
 
 import pyarrow as pa
 
@@ -88,3 +89,13 @@ def test_parsed_records_are_held_in_small_batches():
     rows = [row for part in found for row in part.to_pylist()]
     assert [(r["request_id"], r["record_no"]) for r in rows[:-2]] == [(i, k) for i in range(1000) for k in range(1, 21)]
     assert [(r["request_id"], r["status"], r["keys"]) for r in rows[-2:]] == [(1000, "wrong_shape", None), (1001, "invalid_json", None)]
+
+
+def test_bodies_are_read_one_at_a_time():
+    batch = pa.RecordBatch.from_pydict({"request_id": list(range(1000)), "client_id": ["c"] * 1000, "body": ["[" + " " * 20_000] * 1000})
+    tracemalloc.start()
+    try:
+        assert sum(len(part) for part in rq._parse_batches(iter([batch]))) == 1000
+        assert tracemalloc.get_traced_memory()[1] < 5_000_000
+    finally:
+        tracemalloc.stop()
