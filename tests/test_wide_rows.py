@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import numpy as np
 import pyarrow as pa
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from flowsentry.functions.numeric import FLOAT_LIMIT, parse_number, parse_numbers
+from flowsentry.operators import windows as win
 from flowsentry.sources.tables import read_table
 
 
@@ -18,6 +21,20 @@ def test_batches_of_texts_parse_as_single_cells_do(spark):
         assert parse_numbers(pa.array(texts), limit).to_pylist() == cells
 
 
+def test_window_summaries_equal_window_functions(spark):
+    draw = np.random.default_rng(3)
+    rows = [(f, p, draw.normal(size=2).tolist()) for f, n in (("a", 23), ("b", 4), ("c", 9), ("d", 3)) for p in range(n)]
+    df = spark.createDataFrame(rows, "source_file STRING, position BIGINT, x ARRAY<DOUBLE>").repartition(5)
+    found = win.summarise(win.blocked(df, "source_file", "position", 4, block=6), ["source_file"], "position", 4)
+    order = Window.partitionBy("source_file").orderBy("position")
+    last = order.rowsBetween(-3, 0)
+    stats = [s for i in (0, 1) for v in [F.col("x")[i]] for s in (F.avg(v).over(last), F.stddev_pop(v).over(last), v, v - F.lag(v, 3).over(order))]
+    wanted = df.select("source_file", "position", F.array(*stats).alias("x")).where("position >= 3")
+    found, wanted = ({(r[0], r[1]): r["x"] for r in d.collect()} for d in (found, wanted))
+    assert found.keys() == wanted.keys() and len(found) == 20 + 1 + 6
+    assert all(np.allclose(found[k], wanted[k]) for k in wanted)
+
+
 def test_stages_over_wide_tables_are_compiled(spark, tmp_path):
     spark.range(3).select(*[F.col("id").alias(f"c{i}") for i in range(60)]).write.parquet(str(tmp_path / "wide.parquet"))
     read_table(spark, str(tmp_path), "wide")
