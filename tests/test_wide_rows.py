@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from flowsentry.functions.numeric import FLOAT_LIMIT, parse_number, parse_numbers
 from flowsentry.operators import windows as win
+from flowsentry.operators.train import LogisticDetector, epoch_pass, packed
 from flowsentry.sources.tables import read_table
 
 
@@ -35,6 +36,13 @@ def test_window_summaries_equal_window_functions(spark):
     assert all(np.allclose(found[k], wanted[k]) for k in wanted)
 
 
+def test_packed_rows_give_the_same_epoch(spark):
+    rows = [("train", i % 2, [float(i), -0.5 * i]) for i in range(7)] + [("test", 1, [1.0, 2.0])]
+    df = spark.createDataFrame(rows, "split STRING, label_binary INT, x ARRAY<DOUBLE>").coalesce(2)
+    model = LogisticDetector(["a", "b"], 0.1, [0.3, -0.2])
+    assert epoch_pass(packed(df), model, 2.0) == epoch_pass(df, model, 2.0)
+
+
 def test_stages_over_wide_tables_are_compiled(spark, tmp_path):
     spark.range(3).select(*[F.col("id").alias(f"c{i}") for i in range(60)]).write.parquet(str(tmp_path / "wide.parquet"))
     read_table(spark, str(tmp_path), "wide")
