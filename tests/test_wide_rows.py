@@ -47,3 +47,13 @@ def test_stages_over_wide_tables_are_compiled(spark, tmp_path):
     spark.range(3).select(*[F.col("id").alias(f"c{i}") for i in range(60)]).write.parquet(str(tmp_path / "wide.parquet"))
     read_table(spark, str(tmp_path), "wide")
     assert int(spark.conf.get("spark.sql.codegen.hugeMethodLimit")) <= 8000
+
+
+def test_collected_steps_equal_window_functions(spark):
+    rows = [(f, p, [float(p), -0.5 * p, ord(f) + 0.25]) for f, n in (("a", 2300), ("b", 4), ("c", 3), ("d", 2)) for p in range(n)]
+    df = spark.createDataFrame(rows, "source_file STRING, position BIGINT, steps ARRAY<FLOAT>").repartition(5)
+    found = win.with_steps(win.blocked(df, "source_file", "position", 3, block=1500), ["source_file"], "position", 3)
+    last = Window.partitionBy("source_file").orderBy("position").rowsBetween(-2, 0)
+    wanted = df.withColumn("steps", F.collect_list("steps").over(last)).where("position >= 2")
+    found, wanted = (sorted(tuple(r) for r in d.collect()) for d in (found, wanted))
+    assert found == wanted and len(found) == 2298 + 2 + 1
