@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowsentry.functions.numeric import DECIMAL_PATTERN, finite_or_null, strip_edges
+from flowsentry.session import cut_python_batches
 
 JSON_TYPE = "application/json"
 CSV_TYPE = "text/csv"
@@ -146,6 +147,7 @@ def parse_json_bodies(requests: DataFrame) -> DataFrame:
 
     status is 'ok' for each record of an accepted body, or the reject reason
     ('invalid_json', 'wrong_shape') on a single row with no record."""
+    cut_python_batches(requests.sparkSession)
     parsed = requests.select("request_id", "client_id", "body").mapInArrow(_parse_batches, JSON_PARSE_SCHEMA)
     return parsed.select("request_id", "client_id", "status", "record_no",
                          F.when(F.col("status") == "ok", F.map_from_arrays("keys", "vals")).alias("fields"))

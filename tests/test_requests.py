@@ -9,8 +9,10 @@ import json
 import tracemalloc
 
 import pyarrow as pa
+from pyspark.sql import functions as F
 
 from flowsentry.plans.requests import quarantine_frame, request_records
+from flowsentry.session import BATCH_BYTES
 from flowsentry.sources import requests as rq
 
 
@@ -99,3 +101,16 @@ def test_bodies_are_read_one_at_a_time():
         assert tracemalloc.get_traced_memory()[1] < 5_000_000
     finally:
         tracemalloc.stop()
+
+
+def test_long_bodies_reach_python_in_small_batches(spark, monkeypatch):
+    seen = spark.sparkContext.accumulator(0)
+
+    def count_large(batches):
+        for batch in batches:
+            seen.add(int(batch.nbytes > 2 * BATCH_BYTES))
+            yield pa.RecordBatch.from_pylist([], schema=rq.JSON_PARSE_TYPES)
+
+    monkeypatch.setattr(rq, "_parse_batches", count_large)
+    bodies = spark.range(0, 3000, 1, 1).select(F.col("id").alias("request_id"), F.lit("c").alias("client_id"), F.repeat(F.lit("x"), 10_000).alias("body"))
+    assert rq.parse_json_bodies(bodies).count() == 0 and seen.value == 0
