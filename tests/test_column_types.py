@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import pytest
 
-from flowsentry.operators.column_types import column_types, select_numeric
+from flowsentry.operators.column_types import column_types, number_types, select_numeric
+from flowsentry.plans.flows import infer_column_types
 
 
 def test_types_and_selected_columns(spark):
@@ -26,3 +27,20 @@ def test_types_and_selected_columns(spark):
     with pytest.raises(ValueError):
         select_numeric(df.select("e", "f"), column_types(df.select("e", "f")))
     assert {r["type"] for r in column_types(df.limit(0)).collect()} == {"void"}
+
+
+def test_other_cells_do_not_change_a_type(spark):
+    rows = [("7", "9223372036854775807", "-9223372036854775809", "NaN", " 32768 ", "127.0"),
+            ("", "-9223372036854775808", "1", "Infinity", "\t", "1"),
+            ("abc", None, "1", "x", "-32768", "1e400"), ("300", "+5", "1", None, "+1", " ")]
+    df = spark.createDataFrame(rows, "a STRING, b STRING, c STRING, d STRING, e STRING, f STRING").repartition(3)
+    assert {tuple(r) for r in number_types(df).collect()} == {
+        ("a", "SMALLINT", 2, 1, 1), ("b", "BIGINT", 3, 1, 0), ("c", "DOUBLE", 4, 0, 0), ("d", "STRING", 0, 1, 3),
+        ("e", "INT", 3, 1, 0), ("f", "DOUBLE", 2, 1, 1)}
+
+
+def test_export_types_cover_every_text_cell(spark, odd_dir):
+    found = infer_column_types(spark, odd_dir)
+    rows = spark.read.parquet(f"{odd_dir}/flow_records.parquet").count()
+    assert found.columns == ["column", "type", "numbers", "missing", "other"] and found.count() == 80
+    assert found.filter(f"numbers + missing + other != {rows}").isEmpty()
