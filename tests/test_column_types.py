@@ -6,6 +6,7 @@ import pytest
 
 from flowsentry.operators.column_types import column_types, number_types, select_numeric
 from flowsentry.plans.flows import infer_column_types
+from tests.helpers import raw_flow_frame, raw_flow_row
 
 
 def test_types_and_selected_columns(spark):
@@ -39,8 +40,10 @@ def test_other_cells_do_not_change_a_type(spark):
         ("e", "INT", 3, 1, 0), ("f", "DOUBLE", 2, 1, 1)}
 
 
-def test_export_types_cover_every_text_cell(spark, odd_dir):
-    found = infer_column_types(spark, odd_dir)
-    rows = spark.read.parquet(f"{odd_dir}/flow_records.parquet").count()
-    assert found.columns == ["column", "type", "numbers", "missing", "other"] and found.count() == 80
-    assert found.filter(f"numbers + missing + other != {rows}").isEmpty()
+def test_export_types_cover_every_text_cell(spark, tmp_path):
+    rows = [raw_flow_row("a.csv", i, "BENIGN", flow_duration=cell) for i, cell in enumerate(["40000", "NaN", None])]
+    raw_flow_frame(spark, rows).write.parquet(str(tmp_path / "flow_records.parquet"))
+    found = {r["column"]: tuple(r)[1:] for r in infer_column_types(spark, str(tmp_path)).collect()}
+    assert found.pop("flow_duration") == ("INT", 1, 1, 1)
+    assert found.pop("source_file") == found.pop("label") == ("STRING", 0, 0, 3)
+    assert len(found) == 77 and set(found.values()) == {("TINYINT", 3, 0, 0)}
