@@ -74,3 +74,12 @@ def test_counts_come_in_small_batches(monkeypatch):
     assert max(len(batch) for batch in found) == 100
     counted = {row["phrase"]: row["f"] for batch in found for row in batch.to_pylist()}
     assert counted == {f"w{i} w{(i + 1) % 1000}": 3 - (i == 999) for i in range(1000)}
+
+
+def test_tasks_hold_one_slice_at_a_time(spark):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_pydict({"n": [len(batch)]})
+
+    counted = spark.range(0, 10, 1, 1).mapInArrow(sizes, "n bigint")
+    assert [r["n"] for r in phrases._written_from_slices(counted, "sizes").collect()] == [1] * 10
